@@ -11,14 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolens import config
 from promolens.config import ACTIVITY_DATE
+from promolens.operators import display as display_ops
 from promolens.operators import facts as facts_ops
+from promolens.operators import insights as insight_ops
 from promolens.operators import kpis as kpi_ops
 from promolens.operators import periods as period_ops
+from promolens.operators import quality as quality_ops
+from promolens.operators import selection as selection_ops
+from promolens.operators import series as series_ops
 from promolens.operators import summary as summary_ops
+from promolens.operators import trend as trend_ops
 from promolens.operators.periods import Period
-from promolens.sources.activity import activity_rows
+from promolens.session import new_output_folder
+from promolens.sinks.csv_report import write_report_csv
 from promolens.sinks.tables import write_fact_table
+from promolens.sources.activity import activity_rows, read_offer_activity
 
 
 def resolve_period(rows: DataFrame, start=None, end=None) -> Period:
@@ -94,3 +103,147 @@ def offer_period_totals(spark: SparkSession, data_dir: str, start=None, end=None
 def active_offers(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Offers with a fact in either window, flagged by window."""
     return period_ops.active_offers(period_split_facts(spark, data_dir, start, end))
+
+
+def _summary(spark: SparkSession, data_dir: str, start=None, end=None):
+    rows = activity_rows(spark, data_dir)
+    period = resolve_period(rows, start, end)
+    return summary_ops.offer_period_summary(facts_ops.daily_rollup(rows), period), period
+
+
+def growth_breadth(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """How many compared offers grew in views, leads and purchases (one row)."""
+    return insight_ops.growth_breadth(_summary(spark, data_dir, start, end)[0])
+
+
+def top_movers(spark: SparkSession, data_dir: str, start=None, end=None, n: int = config.DEFAULT_TOP_N) -> DataFrame:
+    """Per metric, the top offers by absolute gain and by growth rate."""
+    return insight_ops.top_movers(_summary(spark, data_dir, start, end)[0], n)
+
+
+def insight_feed(spark: SparkSession, data_dir: str, start=None, end=None, n: int = config.DEFAULT_TOP_N) -> DataFrame:
+    """The ordered insight cards as display rows."""
+    return insight_ops.insight_feed(_summary(spark, data_dir, start, end)[0], n)
+
+
+def offer_labels(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Display label of every compared offer."""
+    return insight_ops.offer_labels(_summary(spark, data_dir, start, end)[0])
+
+
+def summary_display(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """The period summary as formatted text, in report order."""
+    return display_ops.summary_display(_summary(spark, data_dir, start, end)[0])
+
+
+def kpi_display(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Text of the headline tiles."""
+    return display_ops.kpi_display(kpi_summary(spark, data_dir, start, end))
+
+
+def export_summary_csv(spark: SparkSession, data_dir: str, start=None, end=None, output: str | None = None) -> DataFrame:
+    """Write the unformatted summary as a CSV report and return its rows.
+
+    Without `output` the report goes to a new folder under the session's
+    checkpoint folder.
+    """
+    summary = _summary(spark, data_dir, start, end)[0]
+    target = output or new_output_folder(spark, "summary-csv")
+    write_report_csv(summary, target)
+    return summary
+
+
+def daily_leads_trend(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Current-period leads per day with data, numbered from the first such day."""
+    return daily_metric_trend(spark, data_dir, start, end, metric="leads", window="current", value_name="leads")
+
+
+def daily_metric_trend(
+    spark: SparkSession, data_dir: str, start=None, end=None, metric: str = "leads", window: str = "current",
+    value_name: str = "value",
+) -> DataFrame:
+    """Daily series of one metric for the current or the previous window."""
+    if metric not in config.REPORT_METRICS:
+        raise ValueError(f"unknown metric {metric!r}")
+    rows = activity_rows(spark, data_dir)
+    period = resolve_period(rows, start, end)
+    if window == "current":
+        in_window, label = period.in_current(), config.CURRENT_PERIOD_LABEL
+    elif window == "previous":
+        in_window, label = period.in_previous(), config.PREVIOUS_PERIOD_LABEL
+    else:
+        raise ValueError(f"window must be 'current' or 'previous', not {window!r}")
+    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows.where(in_window)))
+    return trend_ops.daily_trend(daily, in_window, metric, label, value_name)
+
+
+def catalog_listing(spark: SparkSession, data_dir: str, limit: int = config.CATALOG_LISTING_ROWS) -> DataFrame:
+    """The first offers of the catalog by display name then key, numbered."""
+    return selection_ops.catalog_listing(offer_catalog(spark, data_dir), limit)
+
+
+def offer_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct (offer_id, offer_name) pair over all rows."""
+    return selection_ops.offer_name_pairs(activity_rows(spark, data_dir))
+
+
+def facts_preview(spark: SparkSession, data_dir: str, limit: int = config.PREVIEW_ROWS) -> DataFrame:
+    """The earliest daily facts with attributes, numbered."""
+    return selection_ops.facts_preview(ingest_activity_table(spark, data_dir), limit)
+
+
+def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned key and attribute text of every raw row."""
+    return quality_ops.clean_text_columns(read_offer_activity(spark, data_dir))
+
+
+def parse_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and parsed activity date of every raw row."""
+    return quality_ops.parse_date_columns(read_offer_activity(spark, data_dir))
+
+
+def coerce_metric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric cells of every raw row as exact decimals."""
+    return quality_ops.coerce_metric_columns(read_offer_activity(spark, data_dir))
+
+
+def invalid_date_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rows dropped from daily facts for an invalid date; written to `output` when given."""
+    quarantined = quality_ops.invalid_date_rows(read_offer_activity(spark, data_dir))
+    if output is not None:
+        quarantined.write.mode("overwrite").parquet(output)
+    return quarantined
+
+
+def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file, counts of the dirty cells cleaning repairs or drops."""
+    return quality_ops.export_quality_report(read_offer_activity(spark, data_dir))
+
+
+def repeated_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines present in more than one row."""
+    return quality_ops.repeated_delivery_lines(read_offer_activity(spark, data_dir))
+
+
+def _daily_and_bounds(spark: SparkSession, data_dir: str):
+    rows = activity_rows(spark, data_dir)
+    period = resolve_period(rows)
+    return facts_ops.daily_metrics(facts_ops.daily_rollup(rows)), period.start, period.end
+
+
+def weekly_offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week comparison of every offer for every Monday-started week."""
+    daily, lo, hi = _daily_and_bounds(spark, data_dir)
+    return series_ops.weekly_offer_changes(daily, lo, hi)
+
+
+def monthly_kpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI rows per calendar month against the equally long stretch before it."""
+    daily, lo, hi = _daily_and_bounds(spark, data_dir)
+    return series_ops.monthly_kpi_series(spark, daily, lo, hi)
+
+
+def approx_daily_active_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct active offers per day."""
+    rows = activity_rows(spark, data_dir).where(F.col(ACTIVITY_DATE).isNotNull())
+    return series_ops.approx_daily_active_offers(facts_ops.daily_metrics(facts_ops.daily_rollup(rows)))

@@ -51,3 +51,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def new_output_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path under the shared checkpoint folder for job outputs."""
+    import uuid
+
+    return os.path.join(checkpoint_dir(spark), "outputs", f"{name}-{uuid.uuid4().hex}")
