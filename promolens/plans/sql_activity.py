@@ -106,15 +106,17 @@ def _movers_cte(source: str, by: str = "", n: str = "3") -> str:
             order += 1
             key = f"{m}_delta" if r == "delta" else f"{m}_growth_pct"
             prefix = f"{by}, " if by else ""
+            limit_col = "" if n.isdigit() else f"{n} AS top_n_limit, "
             parts.append(
                 f"SELECT {prefix}{order} AS card_order, '{m}' AS metric, '{r}' AS ranking, offer_id, {LABEL} AS label, "
-                f"{m}_delta AS delta, {m}_growth_pct AS growth_pct, {key}::DOUBLE AS score FROM {source} WHERE {key} > 0"
+                f"{limit_col}{m}_delta AS delta, {m}_growth_pct AS growth_pct, {key}::DOUBLE AS score "
+                f"FROM {source} WHERE {key} > 0"
             )
     part = f"{by}, card_order" if by else "card_order"
     return (
         "cand AS (" + "\nUNION ALL ".join(parts) + "),\n"
         f"movers AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY score DESC, offer_id)::INTEGER AS rank "
-        f"FROM cand) WHERE rank <= {n})"
+        f"FROM cand) WHERE rank <= {n if n.isdigit() else 'top_n_limit'})"
     )
 
 
