@@ -12,6 +12,7 @@ ACTIVITY_DATE = "activity_date"
 METRICS = ("views", "leads", "revenue", "purchases")
 ATTRIBUTES = ("offer_name", "provider_name", "category1", "category2", "category3")
 FACT_COLUMNS = (OFFER_ID, ACTIVITY_DATE, *METRICS, *ATTRIBUTES)
+CANONICAL_ORDER = FACT_COLUMNS
 
 # Metrics in the order the comparison reports list them.
 REPORT_METRICS = ("views", "leads", "purchases", "revenue")

@@ -40,14 +40,15 @@ def rounded(c: str | Column) -> Column:
     return F.bround(c, 0).cast("long")
 
 
-def daily_rollup(rows: DataFrame) -> DataFrame:
+def daily_rollup(rows: DataFrame, extra_keys=()) -> DataFrame:
     """One row per (offer_id, activity_date), the null date included.
 
     Columns: offer_id, activity_date, the four decimal metric sums, one
     struct(o, v) per attribute holding its earliest non-null value, and
-    `row_count`.
+    `row_count`.  `extra_keys` are further grouping columns (such as a flag
+    telling which rows may give facts).
     """
-    return rows.groupBy(OFFER_ID, ACTIVITY_DATE).agg(
+    return rows.groupBy(OFFER_ID, ACTIVITY_DATE, *extra_keys).agg(
         *[F.sum(m).alias(m) for m in METRICS],
         *[first_candidate(a).alias(a) for a in ATTRIBUTES],
         F.count(F.lit(1)).alias("row_count"),

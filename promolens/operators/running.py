@@ -1,0 +1,47 @@
+"""Running totals within very large groups, without putting a group in one task.
+
+A window ordered over a whole group (say, every line of one export file) puts
+that group in a single task, and one file may hold a large share of the data.
+Here the group is cut into blocks of consecutive positions: block totals are
+summed with a window over the (few) blocks of each group, and the running
+total inside a block only ever sees that block.  The block offsets table has
+one row per block, so joining it back is cheap (the adaptive planner
+broadcasts it when its measured size allows).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BLOCK = 1 << 16
+
+
+def running_sum(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Add `out`: the inclusive running sum of `value` within `group`, ordered by `order`.
+
+    `order` must be an integer position (such as a line number); rows are
+    blocked by `order // block_size`.
+    """
+    blk = "_running_block"
+    with_block = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size)))
+    before = Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        with_block.groupBy(*group, blk).agg(F.sum(value).alias("_block_total"))
+        .select(*group, blk, F.coalesce(F.sum("_block_total").over(before), F.lit(0)).alias("_block_offset"))
+    )
+    inside = Window.partitionBy(*group, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        with_block.join(offsets, [*group, blk], "inner")
+        .withColumn(out, F.col("_block_offset") + F.sum(value).over(inside))
+        .drop(blk, "_block_offset")
+    )

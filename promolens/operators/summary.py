@@ -80,20 +80,23 @@ def sort_summary(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summary.orderBy(*by, F.col("leads_cur").desc(), F.col(OFFER_ID).asc())
 
 
-def offer_period_summary(rollup: DataFrame, period: Period) -> DataFrame:
+def offer_period_summary(rollup: DataFrame, period: Period, fact_filter: Column | None = None) -> DataFrame:
     """The 25-column per-offer comparison, in report order.
 
     One aggregation per offer over the daily rollup yields window sums of the
     rounded daily facts, the catalog name (all rows) and the first attributes
     (valid-date rows) together, so the raw input is scanned once and no join
     is needed.  Attributes come from the whole input, not the windows.
+    `fact_filter` limits which rollup rows give facts and attributes; the
+    catalog name still comes from every row.
     """
     d = F.col(ACTIVITY_DATE)
-    valid = d.isNotNull()
+    facts = F.lit(True) if fact_filter is None else fact_filter
+    valid = d.isNotNull() & facts
     totals = (
         rollup.groupBy(OFFER_ID)
         .agg(
-            *window_sums(period.in_current(d), period.in_previous(d)),
+            *window_sums(facts & period.in_current(d), facts & period.in_previous(d)),
             F.min("offer_name").getField("v").alias("catalog_name"),
             *[F.min(F.when(valid, F.col(a))).getField("v").alias(a) for a in ATTRIBUTES],
         )
