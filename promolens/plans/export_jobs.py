@@ -182,3 +182,51 @@ def export_daily_leads_trend(spark: SparkSession, data_dir: str, start=None, end
     return trend_ops.daily_trend(daily, period.in_current(), "leads", config.CURRENT_PERIOD_LABEL, "leads")
 
 
+
+
+def full_period_report(
+    spark: SparkSession, data_dir: str, start=None, end=None, output: str | None = None, top_n: int = config.DEFAULT_TOP_N
+) -> DataFrame:
+    """The whole run for one period: load the exports once, then write every report.
+
+    The daily rollup is checkpointed to the shared checkpoint folder, which
+    cuts its lineage: the reports below read the stored rollup, and a lost
+    executor does not force the files to be parsed again.  Outputs go to
+    `output` (by default a new folder under the checkpoint folder); the
+    returned DataFrame lists each report with its row count and location.
+    """
+    from promolens.operators import display as display_ops
+    from promolens.operators import insights as insight_ops
+    from promolens.operators import selection as selection_ops
+    from promolens.session import checkpoint_dir, new_output_folder
+    from promolens.sinks.csv_report import write_report_csv
+
+    checkpoint_dir(spark)
+    target = output or new_output_folder(spark, "period-report")
+    rows = export_rows(spark, data_dir)
+    period = resolve_period(rows, start, end)
+    rollup = facts_ops.daily_rollup(rows, extra_keys=("loadable",)).checkpoint(eager=True)
+    loaded = rollup.where(F.col("loadable")).drop("loadable")
+    summary = summary_ops.offer_period_summary(rollup, period, fact_filter=F.col("loadable")).checkpoint(eager=True)
+    daily = facts_ops.daily_metrics(loaded)
+    kpis = kpi_ops.kpi_summary(daily, period)
+    reports = {
+        "summary": summary,
+        "summary_display": display_ops.summary_display(summary),
+        "kpis": kpis,
+        "kpi_display": display_ops.kpi_display(kpis),
+        "insight_feed": insight_ops.insight_feed(summary, top_n),
+        "daily_leads_trend": trend_ops.daily_trend(
+            daily, period.in_current(), "leads", config.CURRENT_PERIOD_LABEL, "leads"
+        ),
+        "facts_preview": selection_ops.facts_preview(facts_ops.daily_facts(loaded)),
+    }
+    manifest = []
+    for name, df in reports.items():
+        path = f"{target}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        manifest.append((name, spark.read.parquet(path).count(), path))
+    csv_path = f"{target}/summary_csv"
+    write_report_csv(summary, csv_path)
+    manifest.append(("summary_csv", manifest[0][1], csv_path))
+    return spark.createDataFrame(manifest, "report string, rows bigint, path string")

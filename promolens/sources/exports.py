@@ -20,7 +20,7 @@ are split by a JVM regular expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +32,11 @@ from promolens.functions.cleaning import BOM, clean_attribute, clean_cell, clean
 from promolens.functions.csvsplit import split_csv_record
 from promolens.functions.dates import parse_activity_date
 from promolens.functions.numbers import parse_metric
-from promolens.operators.running import running_sum
 from promolens.session import table_path
 from promolens.sources.activity import row_order
 
 CANONICAL = (OFFER_ID, ACTIVITY_DATE, *METRICS, *ATTRIBUTES)
+DEFAULT_BLOCK = 1 << 16
 STANDARD = "standard"
 PREAMBLE = "preamble"
 
@@ -65,12 +65,11 @@ def _header_cells(text: Column) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: cleaned header cells of line 1 (`h1`) and line 4 (`h4`).
 
-    Files with fewer lines get nulls.  Only the lines 1 and 4 are parsed; the
-    file list itself comes from a partial aggregation over all lines.
+    Only lines 1 and 4 are read and parsed; `h4` is null for files with fewer
+    than four lines.
     """
     header_line = PREAMBLE_LINES + 1
-    files = lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-    heads = (
+    return (
         lines.where(F.col("line_no").isin(1, header_line))
         .select("file_name", "line_no", _header_cells(line_text(lines)).alias("cells"))
         .groupBy("file_name")
@@ -79,7 +78,6 @@ def file_headers(lines: DataFrame) -> DataFrame:
             F.max_by("cells", F.when(F.col("line_no") == header_line, F.lit(1))).alias("h4"),
         )
     )
-    return files.join(heads, "file_name", "left")
 
 
 def _exact(cells: Column, alias: str) -> Column:
@@ -91,34 +89,39 @@ def standard_position(cells: Column, aliases) -> Column:
     return F.coalesce(*[_exact(cells, a) for a in aliases], F.lit(None).cast("long"))
 
 
-def preamble_position(cells: Column, aliases) -> Column:
-    """Each alias exactly, else ignoring case (the last such header text), before the next alias."""
-    def same_text_ignoring_case(alias: str):
-        return lambda x: (x != "") & (F.lower(x) == F.lit(alias.lower()))
+def preamble_position(cells: Column, folded_reversed: Column, aliases) -> Column:
+    """Each alias exactly, else ignoring case, before the next alias.
 
+    Of several headers equal to the alias ignoring case, the last one counts;
+    its position is that of the first header with exactly its text.
+    `folded_reversed` is the lower-cased header cells in reverse order.
+    """
     options = []
     for a in aliases:
-        folded = F.filter(cells, same_text_ignoring_case(a))
-        text = F.try_element_at(folded, F.lit(-1))
+        from_end = F.array_position(folded_reversed, F.lit(a.lower()))
+        text = F.when(from_end > 0, F.try_element_at(cells, (F.size(cells) - from_end + 1).cast("int")))
         options.append(F.coalesce(_exact(cells, a), F.nullif(F.array_position(cells, text), F.lit(0))))
     return F.coalesce(*options, F.lit(None).cast("long"))
 
 
 def resolve_layouts(headers: DataFrame) -> DataFrame:
     """Per file: layout, loadable, missing_columns, header_line and `pos_<column>` per canonical column."""
-    std = {c: standard_position(F.col("h1"), STANDARD_ALIASES[c]) for c in CANONICAL}
-    pre = {c: preamble_position(F.col("h4"), PREAMBLE_ALIASES[c]) for c in PREAMBLE_ALIASES}
-    std_ok = std[OFFER_ID].isNotNull() & std[ACTIVITY_DATE].isNotNull()
-    pre_ok = pre[OFFER_ID].isNotNull() & pre[ACTIVITY_DATE].isNotNull()
-    layout = F.when(std_ok, F.lit(STANDARD)).when(pre_ok, F.lit(PREAMBLE))
-    out = headers.withColumn("layout", layout)
+    folded = F.reverse(F.transform(F.col("h4"), F.lower))
+    bound = headers.withColumns({
+        **{f"std_{c}": standard_position(F.col("h1"), STANDARD_ALIASES[c]).cast("int") for c in CANONICAL},
+        **{f"pre_{c}": preamble_position(F.col("h4"), folded, PREAMBLE_ALIASES[c]).cast("int") for c in PREAMBLE_ALIASES},
+    })
+    std_ok = F.col(f"std_{OFFER_ID}").isNotNull() & F.col(f"std_{ACTIVITY_DATE}").isNotNull()
+    pre_ok = F.col(f"pre_{OFFER_ID}").isNotNull() & F.col(f"pre_{ACTIVITY_DATE}").isNotNull()
+    out = bound.withColumn("layout", F.when(std_ok, F.lit(STANDARD)).when(pre_ok, F.lit(PREAMBLE)))
     is_std, is_pre = F.col("layout") == STANDARD, F.col("layout") == PREAMBLE
-    positions = {
-        f"pos_{c}": F.when(is_std, std[c]).when(is_pre, pre[c] if c in pre else F.lit(None)).cast("int")
+    out = out.withColumns({
+        f"pos_{c}": F.when(is_std, F.col(f"std_{c}")).when(
+            is_pre, F.col(f"pre_{c}") if c in PREAMBLE_ALIASES else F.lit(None).cast("int")
+        )
         for c in CANONICAL
-    }
-    out = out.withColumns(positions)
-    judged = {c: F.when(F.col("layout").isNull(), std[c]).otherwise(F.col(f"pos_{c}")) for c in LOAD_REQUIRED}
+    })
+    judged = {c: F.when(F.col("layout").isNull(), F.col(f"std_{c}")).otherwise(F.col(f"pos_{c}")) for c in LOAD_REQUIRED}
     missing = F.array_sort(F.filter(
         F.array(*[F.when(judged[c].isNull(), F.lit(c)) for c in LOAD_REQUIRED]), lambda x: x.isNotNull()
     ))
@@ -129,7 +132,7 @@ def resolve_layouts(headers: DataFrame) -> DataFrame:
         "missing_columns": missing,
         "loadable": loadable,
         "header_line": F.when(is_std, F.lit(1)).when(is_pre, F.lit(PREAMBLE_LINES + 1)),
-    })
+    }).drop(*[f"std_{c}" for c in CANONICAL], *[f"pre_{c}" for c in PREAMBLE_ALIASES])
 
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,46 +140,89 @@ def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_layouts(file_headers(read_export_lines(spark, data_dir)))
 
 
-def records(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _block_lines(lines: DataFrame, files: DataFrame, block_size: int, with_text: bool) -> DataFrame:
+    """Data lines (after the header) of files with a layout, with block, quote count and blank flag."""
+    with_layout = files.where(F.col("layout").isNotNull()).select("file_name", "header_line")
+    text = line_text(lines)
+    cols = [
+        "file_name", "line_no",
+        F.floor(F.col("line_no") / F.lit(block_size)).alias("block"),
+        (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))).alias("quotes"),
+        (text == "").alias("blank"),
+    ]
+    if with_text:
+        cols.append(text.alias("text"))
+    return (
+        lines.join(with_layout, "file_name", "inner")
+        .where(F.col("line_no") > F.col("header_line"))
+        .select(*cols)
+    )
+
+
+def _in_block_counts(df: DataFrame) -> DataFrame:
+    """Per line: quotes before it in its block, and records opened so far in the block
+    if the block is entered with even (`opens_even`) or odd (`opens_odd`) quote parity."""
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    through = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    out = df.withColumn("q_before", F.coalesce(F.sum("quotes").over(before), F.lit(0)))
+    return out.withColumns({
+        "opens_even": F.sum(((F.col("q_before") % 2 == 0) & ~F.col("blank")).cast("long")).over(through),
+        "opens_odd": F.sum(((F.col("q_before") % 2 == 1) & ~F.col("blank")).cast("long")).over(through),
+    })
+
+
+def records(lines: DataFrame, files: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Data records of every file with a layout: file_name, record_no, record text.
 
     A record starts on a line before which the file's data lines hold an even
     number of double quotes; otherwise the line continues the previous record
-    (a quoted value spanning lines).  Blank records are skipped.  record_no
-    counts the file's non-blank records from 1.  Quote parity and record
-    numbers are block-wise running sums over narrow rows; the line text is
-    joined back once, and only the rare multi-line records are grouped.
+    (a quoted value spanning lines).  Blank records are skipped, and record_no
+    counts the file's non-blank records from 1.
+
+    A file may be huge, so it is cut into blocks of consecutive lines and no
+    step needs a whole file in one task:
+
+    1. a pass over narrow rows (no text) computes, per block, its quote count
+       and how many records it opens when entered with either parity; a
+       window over the few blocks of each file then gives every block its
+       entry parity and the records opened before it (a small table);
+    2. the lines, joined to that table, get their exact parity and record
+       number from one window per block;
+    3. lines are grouped into records (almost all records are one line).
     """
-    with_layout = files.where(F.col("layout").isNotNull()).select("file_name", "header_line")
-    body = (
-        lines.join(with_layout, "file_name", "inner")
-        .where(F.col("line_no") > F.col("header_line"))
-        .select("file_name", "line_no", line_text(lines).alias("text"))
+    narrow = _in_block_counts(_block_lines(lines, files, block_size, with_text=False))
+    per_block = narrow.groupBy("file_name", "block").agg(
+        F.sum("quotes").alias("block_quotes"),
+        F.max("opens_even").alias("block_opens_even"),
+        F.max("opens_odd").alias("block_opens_odd"),
     )
-    narrow = body.select(
-        "file_name", "line_no",
-        (F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))).alias("quotes"),
-        (F.col("text") == "").alias("blank"),
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        per_block.withColumn("entry_parity", F.coalesce(F.sum("block_quotes").over(earlier), F.lit(0)) % 2)
+        .withColumn(
+            "opens_in_block",
+            F.when(F.col("entry_parity") == 0, F.col("block_opens_even")).otherwise(F.col("block_opens_odd")),
+        )
+        .select(
+            "file_name", "block", "entry_parity",
+            F.coalesce(F.sum("opens_in_block").over(earlier), F.lit(0)).alias("opens_before"),
+        )
     )
-    parity = running_sum(narrow, ["file_name"], "line_no", "quotes", "quotes_through")
-    parity = parity.select(
-        "file_name", "line_no", "blank",
-        ((F.col("quotes_through") - F.col("quotes")) % 2 == 0).alias("is_start"),
-        (F.col("quotes_through") % 2 == 0).alias("ends_even"),
-    ).withColumn("opens", (F.col("is_start") & ~F.col("blank")).cast("long"))
-    numbered = running_sum(parity, ["file_name"], "line_no", "opens", "record_no")
-    kept = numbered.where(~(F.col("is_start") & F.col("blank"))).select(
-        "file_name", "line_no", "record_no", (F.col("is_start") & F.col("ends_even")).alias("single")
+    wide = _block_lines(lines, files, block_size, with_text=True).join(carried, ["file_name", "block"], "inner")
+    numbered = _in_block_counts(wide).select(
+        "file_name", "line_no", "text",
+        ((F.col("entry_parity") + F.col("q_before")) % 2 == 0).alias("is_start"),
+        "blank",
+        (F.col("opens_before") + F.when(F.col("entry_parity") == 0, F.col("opens_even"))
+         .otherwise(F.col("opens_odd"))).alias("record_no"),
     )
-    joined = body.join(kept, ["file_name", "line_no"], "inner")
-    single = joined.where(F.col("single")).select("file_name", "record_no", F.col("text").alias("record"))
-    parts = (
-        joined.where(~F.col("single"))
-        .groupBy("file_name", "record_no")
+    kept = numbered.where(~(F.col("is_start") & F.col("blank")))
+    return (
+        kept.groupBy("file_name", "record_no")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
         .select("file_name", "record_no", F.array_join(F.col("parts.text"), "\n").alias("record"))
     )
-    return single.unionByName(parts)
 
 
 def record_cells(recs: DataFrame, files: DataFrame) -> DataFrame:

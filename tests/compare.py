@@ -54,3 +54,16 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False):
         expected.sort(key=_key)
     for a, e in zip(actual, expected):
         assert all(_close(x, y) for x, y in zip(a, e)), (a, e)
+
+
+def with_period(sql: str, start: str, end: str) -> str:
+    """The SQL with its default period replaced by [start, end]."""
+    from promolens.plans.sql_text import DEFAULT_PERIOD_CTE
+
+    fixed = f"""
+period AS (
+  SELECT DATE '{start}' AS cur_start, DATE '{end}' AS cur_end,
+    DATE '{start}' - (DATE '{end}' - DATE '{start}' + 1)::INTEGER AS prev_start, DATE '{start}' - 1 AS prev_end
+)"""
+    assert DEFAULT_PERIOD_CTE in sql
+    return sql.replace(DEFAULT_PERIOD_CTE, fixed)
