@@ -48,11 +48,15 @@ def daily_rollup(rows: DataFrame, extra_keys=()) -> DataFrame:
     `row_count`.  `extra_keys` are further grouping columns (such as a flag
     telling which rows may give facts).
     """
-    return rows.groupBy(OFFER_ID, ACTIVITY_DATE, *extra_keys).agg(
+    # The date is returned as an aggregate of its own grouping key, so later
+    # filters on it stay above the aggregation: pushed below, they would make
+    # the scan parse every raw date cell a second time.
+    return rows.groupBy(OFFER_ID, F.col(ACTIVITY_DATE).alias("_day"), *extra_keys).agg(
+        F.max(ACTIVITY_DATE).alias(ACTIVITY_DATE),
         *[F.sum(m).alias(m) for m in METRICS],
         *[first_candidate(a).alias(a) for a in ATTRIBUTES],
         F.count(F.lit(1)).alias("row_count"),
-    )
+    ).drop("_day")
 
 
 def daily_metrics(rollup: DataFrame) -> DataFrame:
@@ -78,12 +82,12 @@ def daily_facts(rollup: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
-def first_attributes(rows: DataFrame) -> DataFrame:
+def first_attributes(rollup: DataFrame) -> DataFrame:
     """Per offer with a valid-date row: first non-null name, provider and categories."""
     return (
-        rows.where(F.col(ACTIVITY_DATE).isNotNull())
+        rollup.where(F.col(ACTIVITY_DATE).isNotNull())
         .groupBy(OFFER_ID)
-        .agg(*[first_candidate(a).getField("v").alias(a) for a in ATTRIBUTES])
+        .agg(*[F.min(a).getField("v").alias(a) for a in ATTRIBUTES])
     )
 
 

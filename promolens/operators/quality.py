@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from promolens.config import ATTRIBUTES, METRICS, MISSING_TOKENS, OFFER_ID
 from promolens.functions.cleaning import clean_attribute, clean_key
-from promolens.functions.dates import parse_activity_date
+from promolens.functions.dates import with_parsed_date
 from promolens.functions.numbers import is_plain_decimal, parse_metric
 
 
@@ -24,10 +24,7 @@ def clean_text_columns(raw: DataFrame) -> DataFrame:
 
 def parse_date_columns(raw: DataFrame) -> DataFrame:
     """Raw and parsed activity date of every row (null when invalid)."""
-    return raw.select(
-        "source_file", "line_no", F.col("activity_date").alias("raw_date"),
-        parse_activity_date("activity_date").alias("activity_date"),
-    )
+    return with_parsed_date(raw.select("source_file", "line_no", F.col("activity_date").alias("raw_date")), "raw_date")
 
 
 def coerce_metric_columns(raw: DataFrame) -> DataFrame:
@@ -37,8 +34,10 @@ def coerce_metric_columns(raw: DataFrame) -> DataFrame:
 
 def invalid_date_rows(raw: DataFrame) -> DataFrame:
     """Rows left out of daily facts because their date is missing or unparseable."""
-    return raw.where(parse_activity_date("activity_date").isNull()).select(
-        "source_file", "line_no", clean_key(OFFER_ID).alias(OFFER_ID), F.col("activity_date").alias("raw_date")
+    dated = with_parsed_date(raw.select("source_file", "line_no", OFFER_ID, F.col("activity_date").alias("raw_date")),
+                             "raw_date", "parsed_date")
+    return dated.where(F.col("parsed_date").isNull()).select(
+        "source_file", "line_no", clean_key(OFFER_ID).alias(OFFER_ID), "raw_date"
     )
 
 
@@ -56,11 +55,12 @@ def export_quality_report(raw: DataFrame) -> DataFrame:
     """
     zeroed = sum((_zeroed(F.col(m)).cast("long") for m in METRICS), F.lit(0).cast("long"))
     negative = sum(((parse_metric(m) < 0).cast("long") for m in METRICS), F.lit(0).cast("long"))
+    raw = with_parsed_date(raw, "activity_date", "parsed_date")
     return raw.groupBy("source_file").agg(
         F.max("exported_at").alias("exported_at"),
         F.count(F.lit(1)).alias("row_count"),
         (F.count(F.lit(1)) - F.count_distinct("line_no")).alias("repeated_lines"),
-        F.count_if(parse_activity_date("activity_date").isNull()).alias("invalid_dates"),
+        F.count_if(F.col("parsed_date").isNull()).alias("invalid_dates"),
         F.count_if(clean_key(OFFER_ID) == "").alias("blank_offer_ids"),
         F.sum(zeroed).cast("long").alias("zeroed_metric_cells"),
         F.sum(negative).cast("long").alias("negative_metric_cells"),

@@ -64,7 +64,7 @@ def offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_offer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer: first non-null name, provider and categories over valid-date rows."""
-    return facts_ops.first_attributes(activity_rows(spark, data_dir))
+    return facts_ops.first_attributes(facts_ops.daily_rollup(activity_rows(spark, data_dir)))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def kpi_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> Dat
     """Five headline rows: each metric and conversion, current against previous."""
     rows = activity_rows(spark, data_dir)
     period = resolve_period(rows, start, end)
-    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows.where(period.in_either())))
+    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows))
     return kpi_ops.kpi_summary(daily, period)
 
 
@@ -91,7 +91,7 @@ def period_split_facts(spark: SparkSession, data_dir: str, start=None, end=None)
     """Daily facts of both windows tagged 'current' or 'previous'."""
     rows = activity_rows(spark, data_dir)
     period = resolve_period(rows, start, end)
-    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows.where(period.in_either())))
+    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows))
     return period_ops.split_periods(daily, period)
 
 
@@ -173,7 +173,7 @@ def daily_metric_trend(
         in_window, label = period.in_previous(), config.PREVIOUS_PERIOD_LABEL
     else:
         raise ValueError(f"window must be 'current' or 'previous', not {window!r}")
-    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows.where(in_window)))
+    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows))
     return trend_ops.daily_trend(daily, in_window, metric, label, value_name)
 
 
@@ -245,5 +245,5 @@ def monthly_kpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct active offers per day."""
-    rows = activity_rows(spark, data_dir).where(F.col(ACTIVITY_DATE).isNotNull())
+    rows = activity_rows(spark, data_dir)
     return series_ops.approx_daily_active_offers(facts_ops.daily_metrics(facts_ops.daily_rollup(rows)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from promolens import config
 from promolens.config import ACTIVITY_DATE, CANONICAL_ORDER, OFFER_ID
 from promolens.functions.cleaning import clean_attribute, clean_key
-from promolens.functions.dates import parse_activity_date
+from promolens.functions.dates import with_parsed_date
 from promolens.operators import facts as facts_ops
 from promolens.operators import kpis as kpi_ops
 from promolens.operators import summary as summary_ops
@@ -98,11 +98,12 @@ def scan_meta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cells = _parsed(spark, data_dir)[2]
     provider = F.when(F.col("layout") == ex.STANDARD, clean_attribute(F.col("raw_provider_name")))
-    return cells.select(
+    dated = with_parsed_date(cells, f"raw_{ACTIVITY_DATE}", "parsed_date")
+    return dated.select(
         "file_name", "record_no",
         clean_key(F.col(f"raw_{OFFER_ID}")).alias(OFFER_ID),
         clean_attribute(F.col("raw_offer_name")).alias("offer_name"),
-        parse_activity_date(F.col(f"raw_{ACTIVITY_DATE}")).alias(ACTIVITY_DATE),
+        F.col("parsed_date").alias(ACTIVITY_DATE),
         provider.alias("provider_name"),
     )
 
@@ -125,8 +126,8 @@ def resolve_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per delivered file: layout, loadability, missing columns, record and date profile."""
     _, files, cells = _parsed(spark, data_dir)
-    date = parse_activity_date(F.col(f"raw_{ACTIVITY_DATE}"))
-    per_file = cells.groupBy("file_name").agg(
+    date = F.col("parsed_date")
+    per_file = with_parsed_date(cells, f"raw_{ACTIVITY_DATE}", "parsed_date").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_records"),
         F.count(date).alias("valid_date_records"),
         F.min(date).alias("min_date"),
@@ -170,14 +171,14 @@ def export_offer_summary(spark: SparkSession, data_dir: str, start=None, end=Non
 def export_kpi_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Five headline rows from delivered exports."""
     rows, period = _export_rollup(spark, data_dir, start, end)
-    loaded = rows.where(F.col("loadable") & period.in_either()).drop("loadable")
+    loaded = rows.where(F.col("loadable")).drop("loadable")
     return kpi_ops.kpi_summary(facts_ops.daily_metrics(facts_ops.daily_rollup(loaded)), period)
 
 
 def export_daily_leads_trend(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Current-period leads per day from delivered exports."""
     rows, period = _export_rollup(spark, data_dir, start, end)
-    loaded = rows.where(F.col("loadable") & period.in_current()).drop("loadable")
+    loaded = rows.where(F.col("loadable")).drop("loadable")
     daily = facts_ops.daily_metrics(facts_ops.daily_rollup(loaded))
     return trend_ops.daily_trend(daily, period.in_current(), "leads", config.CURRENT_PERIOD_LABEL, "leads")
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promolens.config import ACTIVITY_DATE, ATTRIBUTES, METRICS, OFFER_ID
-from promolens.functions.cleaning import clean_attribute, clean_key
-from promolens.functions.dates import parse_activity_date
+from promolens.functions.cleaning import clean_attribute, clean_cell, clean_key
+from promolens.functions.dates import parse_clean_date
 from promolens.functions.numbers import parse_metric
 from promolens.session import table_path
 
@@ -50,13 +50,22 @@ def canonical_rows(raw: DataFrame, source_col: str = "source_file", position_col
     attributes cleaned text or null.  row_order records export order for the
     first-value rules.
     """
-    return raw.select(
+    cleaned = raw.select(
         clean_key(OFFER_ID).alias(OFFER_ID),
-        parse_activity_date(ACTIVITY_DATE).alias(ACTIVITY_DATE),
-        *[parse_metric(m).alias(m) for m in METRICS],
+        clean_cell(ACTIVITY_DATE).alias("_date_text"),
+        *METRICS,
         *[clean_attribute(a).alias(a) for a in ATTRIBUTES],
         row_order(source_col, position_col).alias("row_order"),
     )
+    # Parsing reads the cleaned text several times, so it is cleaned once in
+    # its own projection first.
+    return cleaned.select(
+        OFFER_ID,
+        parse_clean_date(F.col("_date_text")).alias(ACTIVITY_DATE),
+        *[parse_metric(m).alias(m) for m in METRICS],
+        *ATTRIBUTES,
+        "row_order",
+    )
 
 
 def activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:

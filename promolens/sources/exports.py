@@ -30,7 +30,7 @@ from promolens.config import (
 )
 from promolens.functions.cleaning import BOM, clean_attribute, clean_cell, clean_header, clean_key
 from promolens.functions.csvsplit import split_csv_record
-from promolens.functions.dates import parse_activity_date
+from promolens.functions.dates import parse_clean_date
 from promolens.functions.numbers import parse_metric
 from promolens.session import table_path
 from promolens.sources.activity import row_order
@@ -256,14 +256,22 @@ def canonical_export_rows(cells: DataFrame) -> DataFrame:
     row_order is (file_name, record_no).  Only loadable files give facts;
     the others still name offers in the catalog.
     """
-    return cells.select(
+    cleaned = cells.select(
         clean_key(F.col(f"raw_{OFFER_ID}")).alias(OFFER_ID),
-        parse_activity_date(F.col(f"raw_{ACTIVITY_DATE}")).alias(ACTIVITY_DATE),
-        *[parse_metric(F.col(f"raw_{m}")).alias(m) for m in METRICS],
+        clean_cell(F.col(f"raw_{ACTIVITY_DATE}")).alias("_date_text"),
+        *[F.col(f"raw_{m}").alias(m) for m in METRICS],
         *[clean_attribute(F.col(f"raw_{a}")).alias(a) for a in ATTRIBUTES],
         row_order("file_name", "record_no").alias("row_order"),
         "loadable",
     )
+    return cleaned.select(
+        OFFER_ID,
+        parse_clean_date(F.col("_date_text")).alias(ACTIVITY_DATE),
+        *[parse_metric(m).alias(m) for m in METRICS],
+        *ATTRIBUTES,
+        "row_order",
+        "loadable",
+    )
 
 
 def missing_to_null(c: Column) -> Column:
