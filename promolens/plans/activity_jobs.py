@@ -24,7 +24,7 @@ from promolens.operators import series as series_ops
 from promolens.operators import summary as summary_ops
 from promolens.operators import trend as trend_ops
 from promolens.operators.periods import Period
-from promolens.session import new_output_folder
+from promolens.session import materialize, new_output_folder
 from promolens.sinks.csv_report import write_report_csv
 from promolens.sinks.tables import write_fact_table
 from promolens.sources.activity import activity_rows, read_offer_activity
@@ -122,8 +122,12 @@ def top_movers(spark: SparkSession, data_dir: str, start=None, end=None, n: int
 
 
 def insight_feed(spark: SparkSession, data_dir: str, start=None, end=None, n: int = config.DEFAULT_TOP_N) -> DataFrame:
-    """The ordered insight cards as display rows."""
-    return insight_ops.insight_feed(_summary(spark, data_dir, start, end)[0], n)
+    """The ordered insight cards as display rows.
+
+    The summary (one row per offer) feeds both the mover cards and the
+    breadth card, so it is checkpointed once instead of computed twice.
+    """
+    return insight_ops.insight_feed(materialize(_summary(spark, data_dir, start, end)[0]), n)
 
 
 def offer_labels(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:

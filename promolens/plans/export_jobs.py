@@ -33,7 +33,7 @@ PREAMBLE_SCAN_COLUMNS = ("file_name", "record_no", OFFER_ID, ACTIVITY_DATE, "vie
 
 def _parsed(spark: SparkSession, data_dir: str):
     lines = ex.read_export_lines(spark, data_dir)
-    files = ex.resolve_layouts(ex.file_headers(lines))
+    files = ex.export_layouts(lines)
     return lines, files, ex.record_cells(ex.records(lines, files), files)
 
 

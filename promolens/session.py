@@ -58,3 +58,29 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return os.path.join(checkpoint_dir(spark), "outputs", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Checkpoint `df` to the shared checkpoint folder and return the stored copy.
+
+    Used for small derived tables (such as the per-file layout table) that
+    several branches of a plan read: the branches then scan the stored rows
+    instead of repeating the expressions that built them, and the lineage is
+    cut in reliable storage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread_input(df):
+    """Rebalance a raw input that scans into fewer partitions than the cluster has cores.
+
+    The per-row cleaning and parsing run in the scan tasks; an input stored as
+    a few large unsplittable pieces would leave most cores idle.  Inputs that
+    already scan into enough partitions (the normal case for large tables) are
+    returned unchanged, so no shuffle is added for them.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -12,7 +12,7 @@ from promolens.config import ACTIVITY_DATE, ATTRIBUTES, METRICS, OFFER_ID
 from promolens.functions.cleaning import clean_attribute, clean_cell, clean_key
 from promolens.functions.dates import parse_clean_date
 from promolens.functions.numbers import parse_metric
-from promolens.session import table_path
+from promolens.session import spread_input, table_path
 
 _TEXT_COLUMNS = (
     "provider_id", "provider_name", "agency_id", "agency_name", "offer_id",
@@ -70,4 +70,4 @@ def canonical_rows(raw: DataFrame, source_col: str = "source_file", position_col
 
 def activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical, cleaned rows of the activity table in `data_dir`."""
-    return canonical_rows(read_offer_activity(spark, data_dir))
+    return canonical_rows(spread_input(read_offer_activity(spark, data_dir)))

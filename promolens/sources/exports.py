@@ -32,7 +32,7 @@ from promolens.functions.cleaning import BOM, clean_attribute, clean_cell, clean
 from promolens.functions.csvsplit import split_csv_record
 from promolens.functions.dates import parse_clean_date
 from promolens.functions.numbers import parse_metric
-from promolens.session import table_path
+from promolens.session import materialize, table_path
 from promolens.sources.activity import row_order
 
 CANONICAL = (OFFER_ID, ACTIVITY_DATE, *METRICS, *ATTRIBUTES)
@@ -135,9 +135,19 @@ def resolve_layouts(headers: DataFrame) -> DataFrame:
     }).drop(*[f"std_{c}" for c in CANONICAL], *[f"pre_{c}" for c in PREAMBLE_ALIASES])
 
 
+def export_layouts(lines: DataFrame) -> DataFrame:
+    """The per-file layout table of `lines`, stored in the checkpoint folder.
+
+    It has one row per file and is read by several branches of every export
+    plan (record assembly and cell extraction), so it is computed once and
+    read back rather than rebuilt from its header expressions in each branch.
+    """
+    return materialize(resolve_layouts(file_headers(lines)))
+
+
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-file layout table of the export lines in `data_dir`."""
-    return resolve_layouts(file_headers(read_export_lines(spark, data_dir)))
+    return export_layouts(read_export_lines(spark, data_dir))
 
 
 def _block_lines(lines: DataFrame, files: DataFrame, block_size: int, with_text: bool) -> DataFrame:
@@ -246,7 +256,7 @@ def record_cells(recs: DataFrame, files: DataFrame) -> DataFrame:
 def export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw canonical cells of every data record of every file with a layout."""
     lines = read_export_lines(spark, data_dir)
-    files = resolve_layouts(file_headers(lines))
+    files = export_layouts(lines)
     return record_cells(records(lines, files), files)
 
 

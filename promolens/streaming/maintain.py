@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from promolens.sinks.versioned import VersionedTable
 from promolens.sources.activity import ACTIVITY_SCHEMA, canonical_rows
 from promolens.sources.exports import (
-    LINES_SCHEMA, canonical_export_rows, file_headers, record_cells, records, resolve_layouts,
+    LINES_SCHEMA, canonical_export_rows, export_layouts, record_cells, records,
 )
 from promolens.streaming import state as st
 
@@ -153,7 +153,7 @@ def stream_export_files(
     stream = reader.parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = resolve_layouts(file_headers(batch))
+        files = export_layouts(batch)
         unresolved = files.where(~F.col("loadable")).select("file_name", "layout", "missing_columns")
         unresolved.write.mode("overwrite").parquet(os.path.join(table_dir, "unresolved", f"batch={batch_id}"))
         rows = canonical_export_rows(record_cells(records(batch, files), files))
