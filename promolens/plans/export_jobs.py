@@ -32,11 +32,21 @@ PREAMBLE_SCAN_COLUMNS = ("file_name", "record_no", OFFER_ID, ACTIVITY_DATE, "vie
 
 
 def _parsed(spark: SparkSession, data_dir: str):
-    lines = ex.read_export_lines(spark, data_dir)
+    return parse_lines(ex.read_export_lines(spark, data_dir))
+
+
+def parse_lines(lines: DataFrame):
+    """Layouts and record cells of an export-lines DataFrame (stored or read from CSV files)."""
     files = ex.export_layouts(lines)
     return lines, files, ex.record_cells(ex.records(lines, files), files)
 
 
+def ingest_lines(lines: DataFrame) -> DataFrame:
+    """Daily facts with first attributes from an export-lines DataFrame."""
+    rows = ex.canonical_export_rows(parse_lines(lines)[2]).where(F.col("loadable")).drop("loadable")
+    return facts_ops.daily_facts(facts_ops.daily_rollup(rows))
+
+
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned canonical rows of every profilable file, with `loadable`."""
     return ex.canonical_export_rows(_parsed(spark, data_dir)[2])
