@@ -9,13 +9,13 @@ import os
 
 from promolens.plans import export_jobs
 from promolens.sources.csv_files import csv_file_lines
-from tests.test_golden import FX1, FX3, write_files
+from tests.test_golden import STANDARD_EXPORT, PREAMBLE_EXPORT, write_files
 
 
 def test_csv_folder_matches_lines_table(spark, scratch):
     folder = os.path.join(scratch, "files")
     os.makedirs(folder)
-    texts = {"fx1.csv": "\ufeff" + FX1 + "\n", "fx3.csv": FX3.replace("\n", "\r\n") + "\r\n"}
+    texts = {"standard.csv": "\ufeff" + STANDARD_EXPORT + "\n", "preamble.csv": PREAMBLE_EXPORT.replace("\n", "\r\n") + "\r\n"}
     for name, text in texts.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
             fh.write(text)
@@ -27,7 +27,7 @@ def test_csv_folder_matches_lines_table(spark, scratch):
         for name, text in texts.items() for i, line in enumerate(text.split("\n")[:-1], start=1)
     )
     assert got == expected
-    table_dir = write_files(spark, os.path.join(scratch, "table"), {"fx1.csv": FX1, "fx3.csv": FX3})
+    table_dir = write_files(spark, os.path.join(scratch, "table"), {"standard.csv": STANDARD_EXPORT, "preamble.csv": PREAMBLE_EXPORT})
     from_files = sorted(map(tuple, export_jobs.ingest_lines(lines).collect()), key=str)
     from_table = sorted(map(tuple, export_jobs.ingest_export_files(spark, table_dir).collect()), key=str)
     assert from_files == from_table and len(from_files) == 10

@@ -14,7 +14,7 @@ import pytest
 from promolens.plans import export_jobs
 from promolens.sources.exports import LINES_SCHEMA
 
-FX1 = """id,event_name,hospital_name,date,조회수_전체,상담수_전체,CPV_전체,결제수_전체,category1,category2,category3
+STANDARD_EXPORT = """id,event_name,hospital_name,date,조회수_전체,상담수_전체,CPV_전체,결제수_전체,category1,category2,category3
 001,,Clinic A,2024-03-01,100,10,1000.5,2,Skin,,
 001,Laser,Clinic B,2024-03-03,60,6,1.5,0,Face,Tone,Pico
 001,Laser v2,,2024-03-05,120,12,700.25,3,,,
@@ -26,10 +26,10 @@ FX1 = """id,event_name,hospital_name,date,조회수_전체,상담수_전체,CPV_
 006,Old,,2024-02-29,7,7,7,7,,,
 ,,,2024-03-06,5,1,0,0,,,"""
 
-FX2 = """병원 ID,병원 이름,대행사 ID,대행사 이름,이벤트 ID (식별자),이벤트 이름,이벤트 가격 (text),카테고리 (최상위),카테고리 (대),카테고리 (중),카테고리 (소),대상일,조회 수,상담신청 수,CPV 매출,결제 수
+SIXTEEN_COLUMN_EXPORT = """병원 ID,병원 이름,대행사 ID,대행사 이름,이벤트 ID (식별자),이벤트 이름,이벤트 가격 (text),카테고리 (최상위),카테고리 (대),카테고리 (중),카테고리 (소),대상일,조회 수,상담신청 수,CPV 매출,결제 수
 10,가나의원,20,다라대행,101,봄 할인,"99,000원",시술,피부,레이저,토닝,2024-03-05,120,12,36000,3"""
 
-FX3 = '''"Daily report"
+PREAMBLE_EXPORT = '''"Daily report"
 
 "range","2024-03-01"
 "\tEVENT_ID","\tTime","\tevent_name","\tpageview_event.detail--All Users","\tapply_event--All Users","결제 수"
@@ -48,27 +48,27 @@ def write_files(spark, folder: str, files: dict[str, str], crlf: bool = False) -
 
 
 @pytest.fixture(params=["plain", "bom", "crlf"])
-def fx1_dir(spark, scratch, request):
-    text = ("\ufeff" + FX1) if request.param == "bom" else FX1
-    return write_files(spark, scratch, {"fx1.csv": text}, crlf=request.param == "crlf")
+def standard_dir(spark, scratch, request):
+    text = ("\ufeff" + STANDARD_EXPORT) if request.param == "bom" else STANDARD_EXPORT
+    return write_files(spark, scratch, {"standard.csv": text}, crlf=request.param == "crlf")
 
 
 PERIOD = ("2024-03-04", "2024-03-06")
 
 
-def test_fx1_facts_and_attributes(spark, fx1_dir):
-    facts = {(r.offer_id, r.activity_date): r for r in export_jobs.ingest_export_files(spark, fx1_dir).collect()}
+def test_standard_export_facts_and_attributes(spark, standard_dir):
+    facts = {(r.offer_id, r.activity_date): r for r in export_jobs.ingest_export_files(spark, standard_dir).collect()}
     assert len(facts) == 8 and not any(k[0] == "005" for k in facts)
     assert [facts[("001", dt.date(2024, 3, d))].revenue for d in (1, 3, 5)] == [1000, 2, 1400]
     r = facts[("001", dt.date(2024, 3, 1))]
     assert (r.offer_name, r.provider_name, r.category1, r.category2, r.category3) == ("Laser", "Clinic A", "Skin", "Tone", "Pico")
-    catalog = {r.offer_id: r for r in export_jobs.export_offer_catalog(spark, fx1_dir).collect()}
+    catalog = {r.offer_id: r for r in export_jobs.export_offer_catalog(spark, standard_dir).collect()}
     assert set(catalog) == {"001", "002", "003", "004", "005", "006", ""}
-    assert [tuple(r) for r in export_jobs.export_date_bounds(spark, fx1_dir).collect()] == [(dt.date(2024, 2, 29), dt.date(2024, 3, 6))]
+    assert [tuple(r) for r in export_jobs.export_date_bounds(spark, standard_dir).collect()] == [(dt.date(2024, 2, 29), dt.date(2024, 3, 6))]
 
 
-def test_fx1_summary(spark, fx1_dir):
-    rows = export_jobs.export_offer_summary(spark, fx1_dir, *PERIOD).collect()
+def test_standard_export_summary(spark, standard_dir):
+    rows = export_jobs.export_offer_summary(spark, standard_dir, *PERIOD).collect()
     assert [r.offer_id for r in rows] == ["001", "002", "", "003", "004"]
     by_id = {r.offer_id: r for r in rows}
     a = by_id["001"]
@@ -82,9 +82,9 @@ def test_fx1_summary(spark, fx1_dir):
     assert by_id["004"].offer_name == "004" and by_id["004"].conversion_cur is None
 
 
-def test_fx1_kpis_and_display(spark, fx1_dir):
+def test_standard_export_kpis_and_display(spark, standard_dir):
     from promolens.operators.display import kpi_display
-    kpis = export_jobs.export_kpi_summary(spark, fx1_dir, *PERIOD)
+    kpis = export_jobs.export_kpi_summary(spark, standard_dir, *PERIOD)
     got = {r.metric: (r.value_cur, r.value_prev) for r in kpis.collect()}
     assert got["views"] == (215, 240) and got["leads"] == (41, 21) and got["revenue"] == (1900, 1302)
     text = {r.metric: (r.value_text, r.change_text) for r in kpi_display(kpis).collect()}
@@ -95,12 +95,12 @@ def test_fx1_kpis_and_display(spark, fx1_dir):
     assert text["conversion"] == ("2.33%", "-0.17%p")
 
 
-def test_fx1_insights_and_trend(spark, fx1_dir):
+def test_standard_export_insights_and_trend(spark, standard_dir):
     from promolens.operators.facts import daily_metrics, daily_rollup
     from promolens.operators.insights import growth_breadth, insight_feed
     from promolens.operators.periods import Period
     from promolens.operators.trend import daily_trend
-    summary = export_jobs.export_offer_summary(spark, fx1_dir, *PERIOD)
+    summary = export_jobs.export_offer_summary(spark, standard_dir, *PERIOD)
     feed = [tuple(r) for r in insight_feed(summary).orderBy("card_order", "item_order").collect()]
     assert feed[0] == (1, "상담신청 수 상승 TOP 3", "상담신청 수", 1, "Lift", "+20건")
     assert feed[1][4:] == ("Laser (Clinic A)", "+4건") and feed[2][4:] == ("", "+1건")
@@ -115,21 +115,21 @@ def test_fx1_insights_and_trend(spark, fx1_dir):
     ]
     b = growth_breadth(summary).first()
     assert (b.total_offers, b.views_up, b.views_up_pct, b.purchases_up_pct) == (5, 3, 60.0, 40.0)
-    rows = export_jobs.export_rows(spark, fx1_dir).where("loadable").drop("loadable")
+    rows = export_jobs.export_rows(spark, standard_dir).where("loadable").drop("loadable")
     period = Period(*PERIOD)
     trend = daily_trend(daily_metrics(daily_rollup(rows)), period.in_current(), "leads", "진행 기간")
     assert [r.label + f" {r.leads}" for r in trend.orderBy("day_index").collect()] == [
         "Day 1 (2024-03-05) 20", "Day 2 (2024-03-06) 21"]
 
 
-def test_fx2_sixteen_column_export(spark, scratch):
-    folder = write_files(spark, scratch, {"fx2.csv": FX2})
+def test_sixteen_column_export(spark, scratch):
+    folder = write_files(spark, scratch, {"sixteen.csv": SIXTEEN_COLUMN_EXPORT})
     rows = [tuple(r) for r in export_jobs.ingest_export_files(spark, folder).collect()]
     assert rows == [("101", dt.date(2024, 3, 5), 120, 12, 36000, 3, "봄 할인", "가나의원", None, None, None)]
 
 
-def test_fx3_preamble_layout(spark, scratch):
-    folder = write_files(spark, scratch, {"fx3.csv": FX3})
+def test_preamble_layout(spark, scratch):
+    folder = write_files(spark, scratch, {"preamble.csv": PREAMBLE_EXPORT})
     profile = export_jobs.profile_export_files(spark, folder).first()
     assert (profile.layout, profile.loadable, profile.data_records) == ("preamble", True, 2)
     facts = export_jobs.ingest_export_files(spark, folder).orderBy("activity_date").collect()
@@ -140,7 +140,7 @@ def test_fx3_preamble_layout(spark, scratch):
     assert summary.conversion_cur == 0 and summary.conversion_prev == 0
 
 
-def test_fx4_small_cases(spark, scratch):
+def test_header_and_value_edge_cases(spark, scratch):
     files = {
         "only_key_date.csv": "id,date\n1,2024-03-01",
         "two_keys.csv": "id,event_id,date,조회 수,상담신청 수\nA,B,2024-03-01,1,1",
@@ -165,7 +165,7 @@ def test_fx4_small_cases(spark, scratch):
     assert not any(k[0] == "Q" or k[0] == "1" for k in facts)
 
 
-def test_fx4_periods_and_rejections(spark, scratch):
+def test_periods_baselines_and_rejections(spark, scratch):
     folder = write_files(spark, scratch, {"a.csv": "id,date,조회 수,상담신청 수,CPV 매출\n"
                                                   "m,2024-03-01,1,1,-10\nm,2024-03-02,1,1,5\n"
                                                   "m,2024-03-06 15:00:00,1,1,0"})
