@@ -45,6 +45,20 @@ def resolve_period(rows: DataFrame, start=None, end=None) -> Period:
     return Period(start if start is not None else lo, end if end is not None else hi)
 
 
+def period_and_rollup(rows: DataFrame, start=None, end=None, extra_keys=()):
+    """The daily rollup of `rows` and the reporting period.
+
+    When the period has to be derived from the data, the rollup is
+    checkpointed first and the bounds are read from it, so the raw input is
+    scanned and parsed once rather than once for the bounds and again for the
+    report.
+    """
+    rollup = facts_ops.daily_rollup(rows, extra_keys=extra_keys)
+    if start is None or end is None:
+        rollup = materialize(rollup)
+    return resolve_period(rollup, start, end), rollup
+
+
 def ingest_activity_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily fact table (one row per offer and day, first attributes attached).
 
@@ -74,25 +88,20 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_period_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per-offer comparison of [start, end] with the equally long period before it."""
-    rows = activity_rows(spark, data_dir)
-    period = resolve_period(rows, start, end)
-    return summary_ops.offer_period_summary(facts_ops.daily_rollup(rows), period)
+    period, rollup = period_and_rollup(activity_rows(spark, data_dir), start, end)
+    return summary_ops.offer_period_summary(rollup, period)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Five headline rows: each metric and conversion, current against previous."""
-    rows = activity_rows(spark, data_dir)
-    period = resolve_period(rows, start, end)
-    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows))
-    return kpi_ops.kpi_summary(daily, period)
+    period, rollup = period_and_rollup(activity_rows(spark, data_dir), start, end)
+    return kpi_ops.kpi_summary(facts_ops.daily_metrics(rollup), period)
 
 
 def period_split_facts(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Daily facts of both windows tagged 'current' or 'previous'."""
-    rows = activity_rows(spark, data_dir)
-    period = resolve_period(rows, start, end)
-    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows))
-    return period_ops.split_periods(daily, period)
+    period, rollup = period_and_rollup(activity_rows(spark, data_dir), start, end)
+    return period_ops.split_periods(facts_ops.daily_metrics(rollup), period)
 
 
 def offer_period_totals(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -106,9 +115,8 @@ def active_offers(spark: SparkSession, data_dir: str, start=None, end=None) -> D
 
 
 def _summary(spark: SparkSession, data_dir: str, start=None, end=None):
-    rows = activity_rows(spark, data_dir)
-    period = resolve_period(rows, start, end)
-    return summary_ops.offer_period_summary(facts_ops.daily_rollup(rows), period), period
+    period, rollup = period_and_rollup(activity_rows(spark, data_dir), start, end)
+    return summary_ops.offer_period_summary(rollup, period), period
 
 
 def growth_breadth(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -169,16 +177,14 @@ def daily_metric_trend(
     """Daily series of one metric for the current or the previous window."""
     if metric not in config.REPORT_METRICS:
         raise ValueError(f"unknown metric {metric!r}")
-    rows = activity_rows(spark, data_dir)
-    period = resolve_period(rows, start, end)
+    period, rollup = period_and_rollup(activity_rows(spark, data_dir), start, end)
     if window == "current":
         in_window, label = period.in_current(), config.CURRENT_PERIOD_LABEL
     elif window == "previous":
         in_window, label = period.in_previous(), config.PREVIOUS_PERIOD_LABEL
     else:
         raise ValueError(f"window must be 'current' or 'previous', not {window!r}")
-    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(rows))
-    return trend_ops.daily_trend(daily, in_window, metric, label, value_name)
+    return trend_ops.daily_trend(facts_ops.daily_metrics(rollup), in_window, metric, label, value_name)
 
 
 def catalog_listing(spark: SparkSession, data_dir: str, limit: int = config.CATALOG_LISTING_ROWS) -> DataFrame:
@@ -230,9 +236,8 @@ def repeated_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_and_bounds(spark: SparkSession, data_dir: str):
-    rows = activity_rows(spark, data_dir)
-    period = resolve_period(rows)
-    return facts_ops.daily_metrics(facts_ops.daily_rollup(rows)), period.start, period.end
+    period, rollup = period_and_rollup(activity_rows(spark, data_dir))
+    return facts_ops.daily_metrics(rollup), period.start, period.end
 
 
 def weekly_offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from promolens.operators import facts as facts_ops
 from promolens.operators import kpis as kpi_ops
 from promolens.operators import summary as summary_ops
 from promolens.operators import trend as trend_ops
-from promolens.plans.activity_jobs import resolve_period
+from promolens.plans.activity_jobs import period_and_rollup, resolve_period
 from promolens.sinks.tables import write_fact_table
 from promolens.sources import exports as ex
 
@@ -162,9 +162,8 @@ def export_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_rollup(spark: SparkSession, data_dir: str, start=None, end=None):
-    rows = export_rows(spark, data_dir)
-    period = resolve_period(rows, start, end)
-    return rows, period
+    """Period and daily rollup (keyed also on `loadable`) of the export rows."""
+    return period_and_rollup(export_rows(spark, data_dir), start, end, extra_keys=("loadable",))
 
 
 def export_offer_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -173,23 +172,21 @@ def export_offer_summary(spark: SparkSession, data_dir: str, start=None, end=Non
     Facts and attributes come from loadable files; names from every
     profilable file (the catalog), so the rollup also keys on `loadable`.
     """
-    rows, period = _export_rollup(spark, data_dir, start, end)
-    rollup = facts_ops.daily_rollup(rows, extra_keys=("loadable",))
+    period, rollup = _export_rollup(spark, data_dir, start, end)
     return summary_ops.offer_period_summary(rollup, period, fact_filter=F.col("loadable"))
 
 
 def export_kpi_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Five headline rows from delivered exports."""
-    rows, period = _export_rollup(spark, data_dir, start, end)
-    loaded = rows.where(F.col("loadable")).drop("loadable")
-    return kpi_ops.kpi_summary(facts_ops.daily_metrics(facts_ops.daily_rollup(loaded)), period)
+    period, rollup = _export_rollup(spark, data_dir, start, end)
+    loaded = rollup.where(F.col("loadable")).drop("loadable")
+    return kpi_ops.kpi_summary(facts_ops.daily_metrics(loaded), period)
 
 
 def export_daily_leads_trend(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Current-period leads per day from delivered exports."""
-    rows, period = _export_rollup(spark, data_dir, start, end)
-    loaded = rows.where(F.col("loadable")).drop("loadable")
-    daily = facts_ops.daily_metrics(facts_ops.daily_rollup(loaded))
+    period, rollup = _export_rollup(spark, data_dir, start, end)
+    daily = facts_ops.daily_metrics(rollup.where(F.col("loadable")).drop("loadable"))
     return trend_ops.daily_trend(daily, period.in_current(), "leads", config.CURRENT_PERIOD_LABEL, "leads")
 
 
@@ -214,9 +211,8 @@ def full_period_report(
 
     checkpoint_dir(spark)
     target = output or new_output_folder(spark, "period-report")
-    rows = export_rows(spark, data_dir)
-    period = resolve_period(rows, start, end)
-    rollup = facts_ops.daily_rollup(rows, extra_keys=("loadable",)).checkpoint(eager=True)
+    rollup = facts_ops.daily_rollup(export_rows(spark, data_dir), extra_keys=("loadable",)).checkpoint(eager=True)
+    period = resolve_period(rollup, start, end)
     loaded = rollup.where(F.col("loadable")).drop("loadable")
     summary = summary_ops.offer_period_summary(rollup, period, fact_filter=F.col("loadable")).checkpoint(eager=True)
     daily = facts_ops.daily_metrics(loaded)
