@@ -9,10 +9,8 @@ of the dashboard this library replaces; its previous window is then empty.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from promolens import config
-from promolens.config import ACTIVITY_DATE
 from promolens.operators import display as display_ops
 from promolens.operators import facts as facts_ops
 from promolens.operators import insights as insight_ops

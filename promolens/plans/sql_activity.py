@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from promolens.plans.sql_text import (
     TOKENS, WS, attr, date, key, metric,
-    ACTIVITY_ROWS_CTE, DAILY_FACTS_CTES, DEFAULT_PERIOD_CTE, first, summary_select, window_totals_select,
+    ACTIVITY_ROWS_CTE, DAILY_FACTS_CTES, DEFAULT_PERIOD_CTE, summary_select, window_totals_select,
 )
 
 DAILY_FACTS_SQL = "WITH " + DAILY_FACTS_CTES + "\nSELECT * FROM facts"

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from promolens.config import (
     ACTIVITY_DATE, ATTRIBUTES, LOAD_REQUIRED, METRICS, OFFER_ID, PREAMBLE_ALIASES, PREAMBLE_LINES,
-    PROFILE_REQUIRED, STANDARD_ALIASES,
+    STANDARD_ALIASES,
 )
 from promolens.functions.cleaning import BOM, clean_attribute, clean_cell, clean_header, clean_key
 from promolens.functions.csvsplit import split_csv_record
