@@ -41,7 +41,7 @@ def shingle_components(
     text: str = "text",
     words: int = 5,
     percent: int = 80,
-    family_shingles: int = 4 << 20,
+    family_shingles: int = 1 << 20,
 ) -> DataFrame:
     """`docs` with `n_shingles`, `n_links` and `component_id`.
 
@@ -94,9 +94,9 @@ def shingle_components(
 # ---------------------------------------------------------------- shingle sets
 
 
-def _shingle_sets(column_: pa.Array, words: int) -> Iterator[np.ndarray]:
+def _shingle_sets(texts: pa.Array | pa.ChunkedArray, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text."""
-    data, offsets = text_buffer(column_)
+    data, offsets = text_buffer(texts)
     codes = byte_codes(fold_case=True)
     for start, stop in row_blocks(offsets):
         part = hash_words(data[offsets[start] : offsets[stop]], offsets[start : stop + 1], codes)
@@ -158,32 +158,39 @@ def _signatures(shingles: np.ndarray, classes: list[tuple[int, int, int]], perce
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Part signatures, each with one set of the batch that has it.
+    """Part signatures, each with one set that has it, for a few megabytes of text at a time.
 
-    Other sets of the batch are tied to that one by a signature of their own, so a
-    part that very many documents share is sent once per batch.
+    Other sets read with that one are tied to it by a signature of their own, so a part
+    that very many documents share is not sent once for each of them.
     """
     for batch in batches:
-        sets = {}
-        for shingles in _shingle_sets(batch.column(0), words):
-            if len(shingles):
-                sets.setdefault(_identity(shingles), shingles)
-        classes = size_classes(max(map(len, sets.values()), default=0) * 100 // percent + 1, percent)
-        parts = [_signatures(s, classes, percent) for s in sets.values()]
-        ids = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(p) for p in parts])
-        if not len(ids):
-            continue
-        values, leads, place = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
-        leader = ids[leads][place]
-        ties = np.unique(np.stack([ids, leader])[:, ids != leader], axis=1)
-        tags = mix(mix(ties[0].view(np.uint64)) ^ ties[1].view(np.uint64))
-        rows = np.concatenate([values, tags, tags]).view(np.int64), np.concatenate([ids[leads], ties[0], ties[1]])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["part", "id"])
+        _, offsets = text_buffer(batch.column(0))
+        for start, stop in row_blocks(offsets, 8 << 20):
+            rows = _signed(batch.column(0).slice(start, stop - start), words, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["part", "id"])
+
+
+def _signed(texts: pa.Array, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    sets = {}
+    for shingles in _shingle_sets(texts, words):
+        if len(shingles):
+            sets.setdefault(_identity(shingles), shingles)
+    classes = size_classes(max(map(len, sets.values()), default=0) * 100 // percent + 1, percent)
+    parts = [_signatures(s, classes, percent) for s in sets.values()]
+    ids = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(p) for p in parts])
+    if not len(ids):
+        return ids, ids
+    values, leads, place = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+    leader = ids[leads][place]
+    ties = np.unique(np.stack([ids, leader])[:, ids != leader], axis=1)
+    tags = mix(mix(ties[0].view(np.uint64)) ^ ties[1].view(np.uint64))
+    return np.concatenate([values, tags, tags]).view(np.int64), np.concatenate([ids[leads], ties[0], ties[1]])
 
 
 def _links_of(signed: DataFrame) -> DataFrame:
     """Links from every set to the smallest one that shares a part with it."""
-    shared = signed.groupBy("part").agg(F.min("id").alias("b"), F.collect_set("id").alias("ids")).where("size(ids) > 1")
+    # Each read has merged its own rows already, so they are shuffled as they are.
+    shared = signed.repartition("part").groupBy("part").agg(F.min("id").alias("b"), F.collect_set("id").alias("ids")).where("size(ids) > 1")
     return shared.select(F.explode("ids").alias("a"), "b")
 
 
@@ -197,32 +204,17 @@ def _join_families(texts: DataFrame, members: DataFrame, words: int, percent: in
     # A set meets its own cell once, and every other cell of the family once.
     others = F.transform(F.sequence(F.lit(0), F.col("cells") - 1), lambda c: F.struct(F.least(c, "cell").alias("i"), F.greatest(c, "cell").alias("j")))
     members = members.select("id", "family", "copies", "cell", F.explode(others).alias("task"))
-    sets = F.arrow_udf(lambda t: _packed(t, words), "struct<id:long,shingles:binary>")
     wanted = members.select("id").distinct()
-    bodies = (
-        texts.where("text is not null")
-        .select("text", F.arrow_udf(lambda t: _summaries(t, words), _SET)("text").alias("set"))
-        .select("text", F.col("set.id").alias("id"))
-        .join(wanted, "id", "left_semi")
-        .dropDuplicates(["id"])
-        .select(sets("text").alias("set"))
-        .select("set.*")
-    )
-    tasks = members.join(bodies, "id").select("family", "task.i", "task.j", "cell", "id", "copies", "shingles")
-    return tasks.groupBy("family", "i", "j").applyInArrow(lambda t: _answer(t, percent), _FAMILY)
-
-
-def _packed(texts: pa.Array, words: int) -> pa.Array:
-    """Identity and shingles of every text's set."""
-    sets = list(_shingle_sets(texts, words))
-    return pa.StructArray.from_arrays(
-        [pa.array([_identity(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "shingles"]
-    )
+    bodies = texts.select("text", F.arrow_udf(lambda t: _summaries(t, words), _SET)("text").alias("set"))
+    bodies = bodies.select("text", F.col("set.id").alias("id")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    # Texts travel, not their sets: they are a fraction of the size.
+    tasks = members.join(bodies, "id").select("family", "task.i", "task.j", "cell", "id", "copies", "text")
+    return tasks.groupBy("family", "i", "j").applyInArrow(lambda t: _answer(t, words, percent), _FAMILY)
 
 
-def _answer(family: pa.Table, percent: int) -> pa.Table:
+def _answer(family: pa.Table, words: int, percent: int) -> pa.Table:
     """All links between the sets of one task, as a leader and a number of links for each set."""
-    sets = [np.frombuffer(b.as_buffer(), np.uint64) for b in family.column("shingles")]
+    sets = list(_shingle_sets(family.column("text"), words))
     order = np.argsort([len(s) for s in sets], kind="stable")
     sets = [sets[i] for i in order]
     ids, copies, cell = (family.column(c).to_numpy()[order] for c in ("id", "copies", "cell"))

@@ -70,7 +70,7 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def row_blocks(offsets: np.ndarray, max_bytes: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def row_blocks(offsets: np.ndarray, max_bytes: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive rows of at most `max_bytes` of text each; a longer text stands alone."""
     start, rows = 0, len(offsets) - 1
     while start < rows:
