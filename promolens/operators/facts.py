@@ -35,9 +35,9 @@ def first_candidate(value: str | Column, order: str | Column = "row_order") -> C
 
 
 def rounded(c: str | Column) -> Column:
-    """Half-to-even rounding of a decimal sum into a long."""
+    """Half-to-even rounding of a decimal sum into a long; null beyond the range of a long."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.bround(c, 0).cast("long")
+    return F.bround(c, 0).try_cast("long")
 
 
 def daily_rollup(rows: DataFrame, extra_keys=()) -> DataFrame:

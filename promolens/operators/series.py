@@ -28,15 +28,18 @@ def _monday(d: dt.date) -> dt.date:
     return d - dt.timedelta(days=d.weekday())
 
 
-def weekly_offer_changes(daily: DataFrame, min_date: dt.date, max_date: dt.date) -> DataFrame:
-    """Week-over-week comparison per offer for every Monday-started week in [min_date, max_date]."""
-    last_week = _monday(max_date)
+def weekly_offer_changes(daily: DataFrame, min_date: dt.date | None, max_date: dt.date | None) -> DataFrame:
+    """Week-over-week comparison per offer for every Monday-started week in [min_date, max_date].
+
+    Without dates there are no rows.
+    """
+    last_week = _monday(max_date) if max_date else None
     week = F.date_trunc("week", F.col(ACTIVITY_DATE)).cast("date")
     roles = F.array(
         F.struct(week.alias("week_start"), F.lit(True).alias("is_cur")),
         F.struct(F.date_add(week, 7).alias("week_start"), F.lit(False).alias("is_cur")),
     )
-    tagged = daily.select(OFFER_ID, *REPORT_METRICS, F.inline(roles)).where(F.col("week_start") <= F.lit(last_week))
+    tagged = daily.select(OFFER_ID, *REPORT_METRICS, F.inline(roles)).where(F.col("week_start") <= F.lit(last_week).cast("date"))
     sums = []
     for m in REPORT_METRICS:
         sums.append(F.sum(F.when(F.col("is_cur"), F.col(m))).alias(f"{m}_cur"))
@@ -45,8 +48,8 @@ def weekly_offer_changes(daily: DataFrame, min_date: dt.date, max_date: dt.date)
     return metric_changes(totals).select(*WEEKLY_COLUMNS)
 
 
-def monthly_kpi_series(spark: SparkSession, daily: DataFrame, min_date: dt.date, max_date: dt.date) -> DataFrame:
-    """KPI rows per calendar month against the equally long stretch of days before it.
+def monthly_kpi_series(spark: SparkSession, daily: DataFrame, min_date: dt.date | None, max_date: dt.date | None) -> DataFrame:
+    """KPI rows per calendar month against the equally long stretch of days before it; none without dates.
 
     Facts are first summed per day (a small table), then each day is tagged as
     current of its month and previous of any of the next two months whose
@@ -64,9 +67,9 @@ def monthly_kpi_series(spark: SparkSession, daily: DataFrame, min_date: dt.date,
         ))
     tagged = per_day.select(*REPORT_METRICS, F.inline(F.array(*roles))).where(F.col("month_start").isNotNull())
     totals = tagged.groupBy("month_start").agg(*kpi_aggregates(F.col("is_cur"), ~F.col("is_cur")))
-    first_month, last_month = min_date.replace(day=1), max_date.replace(day=1)
+    first_month, last_month = (F.trunc(F.lit(d).cast("date"), "month") for d in (min_date, max_date))
     months = spark.range(1).select(
-        F.explode(F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+        F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     )
     spine = months.join(totals, "month_start", "left")
     return kpi_rows(spine, by=["month_start"]).select("month_start", *KPI_COLUMNS[1:])

@@ -24,7 +24,7 @@ from promolens.operators import trend as trend_ops
 from promolens.operators.periods import Period
 from promolens.session import materialize, new_output_folder
 from promolens.sinks.csv_report import write_report_csv
-from promolens.sinks.tables import write_fact_table
+from promolens.sinks.tables import store, write_fact_table
 from promolens.sources.activity import activity_rows, read_offer_activity
 
 
@@ -61,12 +61,14 @@ def ingest_activity_table(spark: SparkSession, data_dir: str, output: str | None
     """Daily fact table (one row per offer and day, first attributes attached).
 
     Rows whose date is invalid are dropped; see `invalid_date_quarantine` for
-    them.  When `output` is given the table is also written there.
+    them.  The table is written to `output`, by default a new folder under the
+    checkpoint folder, and the stored table is returned.
     """
-    facts = facts_ops.daily_facts(facts_ops.daily_rollup(activity_rows(spark, data_dir)))
-    if output is not None:
-        write_fact_table(facts, output)
-    return facts
+    return write_fact_table(_daily_facts(spark, data_dir), output or new_output_folder(spark, "daily-facts"))
+
+
+def _daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts_ops.daily_facts(facts_ops.daily_rollup(activity_rows(spark, data_dir)))
 
 
 def offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +199,7 @@ def offer_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_preview(spark: SparkSession, data_dir: str, limit: int = config.PREVIEW_ROWS) -> DataFrame:
     """The earliest daily facts with attributes, numbered."""
-    return selection_ops.facts_preview(ingest_activity_table(spark, data_dir), limit)
+    return selection_ops.facts_preview(_daily_facts(spark, data_dir), limit)
 
 
 def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,11 +218,9 @@ def coerce_metric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_date_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rows dropped from daily facts for an invalid date; written to `output` when given."""
+    """Rows dropped from daily facts for an invalid date, stored apart from the facts at `output`."""
     quarantined = quality_ops.invalid_date_rows(read_offer_activity(spark, data_dir))
-    if output is not None:
-        quarantined.write.mode("overwrite").parquet(output)
-    return quarantined
+    return store(quarantined, output or new_output_folder(spark, "invalid-dates"))
 
 
 def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +234,10 @@ def repeated_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_and_bounds(spark: SparkSession, data_dir: str):
-    period, rollup = period_and_rollup(activity_rows(spark, data_dir))
-    return facts_ops.daily_metrics(rollup), period.start, period.end
+    """Daily facts with their first and last day; without a valid date, any day does for an empty series."""
+    daily = materialize(facts_ops.daily_metrics(facts_ops.daily_rollup(activity_rows(spark, data_dir))))
+    bounds = facts_ops.date_bounds(daily).first()
+    return daily, bounds["min_date"], bounds["max_date"]
 
 
 def weekly_offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:

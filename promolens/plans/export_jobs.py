@@ -8,8 +8,6 @@ profilable files.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,22 +20,21 @@ from promolens.operators import kpis as kpi_ops
 from promolens.operators import summary as summary_ops
 from promolens.operators import trend as trend_ops
 from promolens.plans.activity_jobs import period_and_rollup, resolve_period
-from promolens.sinks.tables import write_fact_table
+from promolens.session import new_output_folder
+from promolens.sinks.tables import store, write_fact_table
 from promolens.sources import exports as ex
 
-log = logging.getLogger(__name__)
-
 SCAN_COLUMNS = ("file_name", "record_no", *CANONICAL_ORDER)
 PREAMBLE_SCAN_COLUMNS = ("file_name", "record_no", OFFER_ID, ACTIVITY_DATE, "views", "leads", "offer_name", "provider_name")
 
 
-def _parsed(spark: SparkSession, data_dir: str):
-    return parse_lines(ex.read_export_lines(spark, data_dir))
+def _parsed(spark: SparkSession, data_dir: str, loading: bool = True):
+    return parse_lines(ex.read_export_lines(spark, data_dir), loading)
 
 
-def parse_lines(lines: DataFrame):
+def parse_lines(lines: DataFrame, loading: bool = True):
     """Layouts and record cells of an export-lines DataFrame (stored or read from CSV files)."""
-    files = ex.export_layouts(lines)
+    files = ex.export_layouts(lines, loading)
     return lines, files, ex.record_cells(ex.records(lines, files), files)
 
 
@@ -47,9 +44,9 @@ def ingest_lines(lines: DataFrame) -> DataFrame:
     return facts_ops.daily_facts(facts_ops.daily_rollup(rows))
 
 
-def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_rows(spark: SparkSession, data_dir: str, loading: bool = True) -> DataFrame:
     """Cleaned canonical rows of every profilable file, with `loadable`."""
-    return ex.canonical_export_rows(_parsed(spark, data_dir)[2])
+    return ex.canonical_export_rows(_parsed(spark, data_dir, loading)[2])
 
 
 def ingest_export_files(
@@ -57,19 +54,17 @@ def ingest_export_files(
 ) -> DataFrame:
     """Daily facts with first attributes from every loadable export file.
 
-    Files that resolve no loadable layout contribute nothing; they are listed
-    (with the required columns they miss) at `unresolved_output` when given.
+    Facts are written to `output`, partitioned by day, and the stored table is
+    returned.  Files that resolve no loadable layout contribute nothing; they are
+    listed with the required columns they miss at `unresolved_output`.  Both default
+    to new folders under the checkpoint folder.
     """
     _, files, cells = _parsed(spark, data_dir)
     rows = ex.canonical_export_rows(cells).where(F.col("loadable")).drop("loadable")
     facts = facts_ops.daily_facts(facts_ops.daily_rollup(rows))
-    if unresolved_output is not None:
-        unresolved = files.where(~F.col("loadable")).select("file_name", "layout", "missing_columns")
-        unresolved.write.mode("overwrite").parquet(unresolved_output)
-        log.warning("export files without a loadable layout written to %s", unresolved_output)
-    if output is not None:
-        write_fact_table(facts, output)
-    return facts
+    unresolved = files.where(~F.col("loadable")).select("file_name", "layout", "missing_columns")
+    store(unresolved, unresolved_output or new_output_folder(spark, "unresolved-files"))
+    return write_fact_table(facts, output or new_output_folder(spark, "export-facts"))
 
 
 def scan_standard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +101,7 @@ def scan_meta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Provider is left null for preamble files.  Rows with invalid dates stay.
     """
-    cells = _parsed(spark, data_dir)[2]
+    cells = _parsed(spark, data_dir, loading=False)[2]
     provider = F.when(F.col("layout") == ex.STANDARD, clean_attribute(F.col("raw_provider_name")))
     dated = with_parsed_date(cells, f"raw_{ACTIVITY_DATE}", "parsed_date")
     return dated.select(
@@ -120,7 +115,7 @@ def scan_meta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file with a layout and canonical column: the bound header text and its position."""
-    files = _parsed(spark, data_dir)[1].where(F.col("layout").isNotNull())
+    files = _parsed(spark, data_dir, loading=False)[1].where(F.col("layout").isNotNull())
     header = F.when(F.col("layout") == ex.STANDARD, F.col("h1")).otherwise(F.col("h4"))
     items = F.array(*[
         F.struct(F.lit(c).alias("canonical"), F.col(f"pos_{c}").alias("position")) for c in CANONICAL_ORDER
@@ -134,8 +129,8 @@ def resolve_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Per delivered file: layout, loadability, missing columns, record and date profile."""
-    _, files, cells = _parsed(spark, data_dir)
+    """Per delivered file: layout, loadability, missing columns, record and date profile; stored at `output`."""
+    _, files, cells = _parsed(spark, data_dir, loading=False)
     date = F.col("parsed_date")
     per_file = with_parsed_date(cells, f"raw_{ACTIVITY_DATE}", "parsed_date").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_records"),
@@ -146,19 +141,17 @@ def profile_export_files(spark: SparkSession, data_dir: str, output: str | None
     )
     profile = files.select("file_name", "layout", "loadable", "missing_columns").join(per_file, "file_name", "left")
     profile = profile.fillna(0, subset=["data_records", "valid_date_records", "offer_count"])
-    if output is not None:
-        profile.write.mode("overwrite").parquet(output)
-    return profile
+    return store(profile, output or new_output_folder(spark, "file-profile"))
 
 
 def export_offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers of every profilable file with first name and provider (both layouts)."""
-    return facts_ops.offer_catalog(export_rows(spark, data_dir))
+    return facts_ops.offer_catalog(export_rows(spark, data_dir, loading=False))
 
 
 def export_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest valid date over the records of profilable files."""
-    return facts_ops.date_bounds(export_rows(spark, data_dir))
+    return facts_ops.date_bounds(export_rows(spark, data_dir, loading=False))
 
 
 def _export_rollup(spark: SparkSession, data_dir: str, start=None, end=None):
@@ -206,7 +199,7 @@ def full_period_report(
     from promolens.operators import display as display_ops
     from promolens.operators import insights as insight_ops
     from promolens.operators import selection as selection_ops
-    from promolens.session import checkpoint_dir, new_output_folder
+    from promolens.session import checkpoint_dir
     from promolens.sinks.csv_report import write_report_csv
 
     checkpoint_dir(spark)

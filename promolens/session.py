@@ -70,17 +70,3 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread_input(df):
-    """Rebalance a raw input that scans into fewer partitions than the cluster has cores.
-
-    The per-row cleaning and parsing run in the scan tasks; an input stored as
-    a few large unsplittable pieces would leave most cores idle.  Inputs that
-    already scan into enough partitions (the normal case for large tables) are
-    returned unchanged, so no shuffle is added for them.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -8,9 +8,10 @@ return per line and a leading byte-order mark are ignored.  Two layouts exist:
   and each alias matched exactly, else ignoring case.  Only key, date, views,
   leads, name and provider are read.
 
-The layout of a file is 'standard' when line 1 binds the key and date
-columns, else 'preamble' when line 4 does, else none.  A file is loadable
-(gives daily facts) when its layout also binds views and leads.
+A file is loadable (gives daily facts) when a header binds key, date, views and
+leads.  For loading, its layout is 'standard' when line 1 binds those four, else
+'preamble' when line 4 does.  Profiles, and files that can't be loaded, ask for key
+and date only, again line 1 first.
 
 Everything is planned as DataFrame operations: header resolution is a handful
 of array expressions on one row per file, CSV records are rebuilt from lines
@@ -29,7 +30,7 @@ from promolens.config import (
     STANDARD_ALIASES,
 )
 from promolens.functions.cleaning import BOM, clean_attribute, clean_cell, clean_header, clean_key
-from promolens.functions.csvsplit import split_csv_record
+from promolens.functions.csvsplit import ends_in_quotes, split_csv_record
 from promolens.functions.dates import parse_clean_date
 from promolens.functions.numbers import parse_metric
 from promolens.session import materialize, table_path
@@ -104,8 +105,11 @@ def preamble_position(cells: Column, folded_reversed: Column, aliases) -> Column
     return F.coalesce(*options, F.lit(None).cast("long"))
 
 
-def resolve_layouts(headers: DataFrame) -> DataFrame:
-    """Per file: layout, loadable, missing_columns, header_line and `pos_<column>` per canonical column."""
+def resolve_layouts(headers: DataFrame, loading: bool = True) -> DataFrame:
+    """Per file: layout, loadable, missing_columns, header_line and `pos_<column>` per canonical column.
+
+    With `loading`, a header that binds all columns needed for facts comes before one that doesn't.
+    """
     folded = F.reverse(F.transform(F.col("h4"), F.lower))
     bound = headers.withColumns({
         **{f"std_{c}": standard_position(F.col("h1"), STANDARD_ALIASES[c]).cast("int") for c in CANONICAL},
@@ -113,7 +117,12 @@ def resolve_layouts(headers: DataFrame) -> DataFrame:
     })
     std_ok = F.col(f"std_{OFFER_ID}").isNotNull() & F.col(f"std_{ACTIVITY_DATE}").isNotNull()
     pre_ok = F.col(f"pre_{OFFER_ID}").isNotNull() & F.col(f"pre_{ACTIVITY_DATE}").isNotNull()
-    out = bound.withColumn("layout", F.when(std_ok, F.lit(STANDARD)).when(pre_ok, F.lit(PREAMBLE)))
+    std_full, pre_full = (
+        F.lit(loading) & F.forall(F.array(*[F.col(f"{kind}_{c}") for c in LOAD_REQUIRED]), lambda x: x.isNotNull())
+        for kind in ("std", "pre")
+    )
+    layout = F.when(std_full, STANDARD).when(pre_full, PREAMBLE).when(std_ok, STANDARD).when(pre_ok, PREAMBLE)
+    out = bound.withColumn("layout", layout)
     is_std, is_pre = F.col("layout") == STANDARD, F.col("layout") == PREAMBLE
     out = out.withColumns({
         f"pos_{c}": F.when(is_std, F.col(f"std_{c}")).when(
@@ -135,29 +144,30 @@ def resolve_layouts(headers: DataFrame) -> DataFrame:
     }).drop(*[f"std_{c}" for c in CANONICAL], *[f"pre_{c}" for c in PREAMBLE_ALIASES])
 
 
-def export_layouts(lines: DataFrame) -> DataFrame:
+def export_layouts(lines: DataFrame, loading: bool = True) -> DataFrame:
     """The per-file layout table of `lines`, stored in the checkpoint folder.
 
     It has one row per file and is read by several branches of every export
     plan (record assembly and cell extraction), so it is computed once and
     read back rather than rebuilt from its header expressions in each branch.
     """
-    return materialize(resolve_layouts(file_headers(lines)))
-
-
-def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-file layout table of the export lines in `data_dir`."""
-    return export_layouts(read_export_lines(spark, data_dir))
+    return materialize(resolve_layouts(file_headers(lines), loading))
 
 
 def _block_lines(lines: DataFrame, files: DataFrame, block_size: int, with_text: bool) -> DataFrame:
-    """Data lines (after the header) of files with a layout, with block, quote count and blank flag."""
+    """Data lines (after the header) of files with a layout, with block, blank flag and quoting.
+
+    `ends_out` and `ends_in` tell whether a quoted field is open after the line when none,
+    or one, was open before it.
+    """
     with_layout = files.where(F.col("layout").isNotNull()).select("file_name", "header_line")
     text = line_text(lines)
     cols = [
         "file_name", "line_no",
         F.floor(F.col("line_no") / F.lit(block_size)).alias("block"),
-        (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))).alias("quotes"),
+        # Most lines hold no quote: they leave things as they are.
+        F.when(text.contains('"'), ends_in_quotes(text, inside=False)).otherwise(False).alias("ends_out"),
+        F.when(text.contains('"'), ends_in_quotes(text, inside=True)).otherwise(True).alias("ends_in"),
         (text == "").alias("blank"),
     ]
     if with_text:
@@ -169,63 +179,83 @@ def _block_lines(lines: DataFrame, files: DataFrame, block_size: int, with_text:
     )
 
 
-def _in_block_counts(df: DataFrame) -> DataFrame:
-    """Per line: quotes before it in its block, and records opened so far in the block
-    if the block is entered with even (`opens_even`) or odd (`opens_odd`) quote parity."""
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    through = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    out = df.withColumn("q_before", F.coalesce(F.sum("quotes").over(before), F.lit(0)))
+def _with_open_before(df: DataFrame, keys: tuple[str, ...], order: str) -> DataFrame:
+    """Add `open_out` and `open_in`: whether a quoted field is open before a row, given whether
+    none, or one, was open before the first row of `keys`.
+
+    A row either settles the state (both ends equal), keeps it or flips it.  So the
+    state before a row is what the last settling row left, flipped once for each
+    flipping row since.
+    """
+    through = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    out = df.withColumn("flips", F.sum((F.col("ends_out") & ~F.col("ends_in")).cast("long")).over(through))
+    settled = F.when(F.col("ends_out") == F.col("ends_in"), F.struct(F.col("ends_out").alias("open"), "flips"))
+    out = out.withColumns({
+        "settled": F.last(settled, ignorenulls=True).over(before),
+        "flips": F.coalesce(F.max("flips").over(before), F.lit(0)),
+    })
+    flipped = (F.col("flips") - F.coalesce(F.col("settled.flips"), F.lit(0))) % 2 == 1
+    start = F.col("settled.open")
     return out.withColumns({
-        "opens_even": F.sum(((F.col("q_before") % 2 == 0) & ~F.col("blank")).cast("long")).over(through),
-        "opens_odd": F.sum(((F.col("q_before") % 2 == 1) & ~F.col("blank")).cast("long")).over(through),
+        "open_out": F.coalesce(start, F.lit(False)) != flipped,
+        "open_in": F.coalesce(start, F.lit(True)) != flipped,
+    }).drop("flips", "settled")
+
+
+def _in_block_counts(df: DataFrame) -> DataFrame:
+    """Per line: the quoting before it, and records opened so far in the block if the block is
+    entered outside (`opens_out`) or inside (`opens_in`) a quoted field."""
+    through = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return _with_open_before(df, ("file_name", "block"), "line_no").withColumns({
+        "opens_out": F.sum((~F.col("open_out") & ~F.col("blank")).cast("long")).over(through),
+        "opens_in": F.sum((~F.col("open_in") & ~F.col("blank")).cast("long")).over(through),
     })
 
 
 def records(lines: DataFrame, files: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Data records of every file with a layout: file_name, record_no, record text.
 
-    A record starts on a line before which the file's data lines hold an even
-    number of double quotes; otherwise the line continues the previous record
-    (a quoted value spanning lines).  Blank records are skipped, and record_no
+    A record starts on a line before which no quoted field is open; otherwise the
+    line continues the previous record (a quoted value spanning lines).  A quote
+    opens a field only at the field's start, so a stray one elsewhere is plain text.  Blank records are skipped, and record_no
     counts the file's non-blank records from 1.
 
     A file may be huge, so it is cut into blocks of consecutive lines and no
     step needs a whole file in one task:
 
-    1. a pass over narrow rows (no text) computes, per block, its quote count
-       and how many records it opens when entered with either parity; a
-       window over the few blocks of each file then gives every block its
-       entry parity and the records opened before it (a small table);
-    2. the lines, joined to that table, get their exact parity and record
-       number from one window per block;
+    1. a pass over narrow rows (no text) computes, per block, how its quoting ends
+       and how many records it opens when entered outside or inside a quoted
+       field; a window over the few blocks of each file then tells how every block
+       is entered and how many records open before it (a small table);
+    2. the lines, joined to that table, get their exact quoting and record number
+       from one window per block;
     3. lines are grouped into records (almost all records are one line).
     """
     narrow = _in_block_counts(_block_lines(lines, files, block_size, with_text=False))
+    after_out = F.when(F.col("open_out"), F.col("ends_in")).otherwise(F.col("ends_out"))
+    after_in = F.when(F.col("open_in"), F.col("ends_in")).otherwise(F.col("ends_out"))
     per_block = narrow.groupBy("file_name", "block").agg(
-        F.sum("quotes").alias("block_quotes"),
-        F.max("opens_even").alias("block_opens_even"),
-        F.max("opens_odd").alias("block_opens_odd"),
+        F.max_by(after_out, "line_no").alias("ends_out"),
+        F.max_by(after_in, "line_no").alias("ends_in"),
+        F.max("opens_out").alias("block_opens_out"),
+        F.max("opens_in").alias("block_opens_in"),
     )
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        per_block.withColumn("entry_parity", F.coalesce(F.sum("block_quotes").over(earlier), F.lit(0)) % 2)
-        .withColumn(
-            "opens_in_block",
-            F.when(F.col("entry_parity") == 0, F.col("block_opens_even")).otherwise(F.col("block_opens_odd")),
-        )
-        .select(
-            "file_name", "block", "entry_parity",
-            F.coalesce(F.sum("opens_in_block").over(earlier), F.lit(0)).alias("opens_before"),
-        )
+    entered = _with_open_before(per_block, ("file_name",), "block").withColumn(
+        "opened", F.when(F.col("open_out"), F.col("block_opens_in")).otherwise(F.col("block_opens_out"))
+    )
+    carried = entered.select(
+        "file_name", "block", F.col("open_out").alias("entered_in"),
+        F.coalesce(F.sum("opened").over(earlier), F.lit(0)).alias("opens_before"),
     )
     wide = _block_lines(lines, files, block_size, with_text=True).join(carried, ["file_name", "block"], "inner")
+    inside = F.col("entered_in")
     numbered = _in_block_counts(wide).select(
         "file_name", "line_no", "text",
-        ((F.col("entry_parity") + F.col("q_before")) % 2 == 0).alias("is_start"),
+        (~F.when(inside, F.col("open_in")).otherwise(F.col("open_out"))).alias("is_start"),
         "blank",
-        (F.col("opens_before") + F.when(F.col("entry_parity") == 0, F.col("opens_even"))
-         .otherwise(F.col("opens_odd"))).alias("record_no"),
+        (F.col("opens_before") + F.when(inside, F.col("opens_in")).otherwise(F.col("opens_out"))).alias("record_no"),
     )
     kept = numbered.where(~(F.col("is_start") & F.col("blank")))
     return (
