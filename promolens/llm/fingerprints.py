@@ -68,7 +68,8 @@ def with_next(docs: DataFrame, key: str, text: str, bucket_bytes: int = 16 << 20
     keys = rows.select(F.col("key").cast("double").alias("k"))
     cuts = keys.approxQuantile("k", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
     splits = [-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf]
-    keyed = rows.withColumn("k", F.col("key").cast("double"))
+    # Rows without a key fall into a range of their own behind all others.
+    keyed = rows.withColumn("k", F.coalesce(F.col("key").cast("double"), F.lit(math.nan)))
     keyed = Bucketizer(splits=splits, inputCol="k", outputCol="range", handleInvalid="keep").transform(keyed).drop("k")
 
     # One row per range: its first key, and the range that comes before it (the last one for the first).
