@@ -15,7 +15,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     of every node to its smallest one, then does the same for the smaller
     neighbours.  The diameter shrinks geometrically, so a few passes suffice
     at any size, and the number of links never grows.  A node with very many
-    links is aggregated before the shuffle.  Every pass is checkpointed.
+    links is aggregated before the shuffle.  Every pass is stored before the next.
     """
     ties = materialize(_ordered(links))
     while not _all_stars(ties):

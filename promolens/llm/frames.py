@@ -10,7 +10,7 @@ import promolens
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.session import checkpoint_dir
+from promolens.session import new_output_folder
 
 
 def without(docs: DataFrame, *names: str) -> DataFrame:
@@ -30,9 +30,13 @@ def packed_row(docs: DataFrame) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` to the shared checkpoint folder and return the stored copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write `df` as a table in the shared checkpoint folder and return the stored copy.
+
+    This cuts the lineage like a checkpoint, in a fraction of the space.
+    """
+    path = new_output_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
