@@ -4,9 +4,10 @@ The join works on set relations instead of on pairs of documents:
 
 * Documents with equal shingle sets are one set from the start.
 * Two sets that reach the threshold differ in at most k shingles.  Cut the hash
-  range into k + 1 parts, and the sets agree entirely on at least one of them.
-  Sets that share such a part form a family, which holds every partner of its
-  members.  Unrelated documents hardly ever share a part, so families are small.
+  range into more than k parts, and the sets agree entirely on all but k of them, so
+  on at least one of the k + 1 fullest.  Sets that share such a part form a family,
+  which holds every partner of its members.  Nearly empty parts, which unrelated
+  documents would share, are left out, so families are small.
 * Within a family every set is answered through an inverted index whose lists are
   ordered by set size: only the positions that the size bound leaves are kept.
   Answers are derived, not recomputed: the next set is the one most like the last,
@@ -29,7 +30,8 @@ from promolens.llm.components import component_roots
 from promolens.llm.frames import column, materialize, packed_row, ship_package, without
 from promolens.llm.words import byte_codes, hash_words, mix, row_blocks, text_buffer
 
-_CLASS_GROWTH = 1.5
+_CLASS_GROWTH = 1.3
+_SPARE_PARTS = 1.5
 _SET = "struct<n:long,id:long>"
 _SIGNED = "part long, id long"
 _FAMILY = "id long, leader long, links long"
@@ -129,31 +131,35 @@ def _summaries(texts: pa.Array, words: int) -> pa.Array:
 # ---------------------------------------------------------------- families
 
 
-def size_classes(largest: int, percent: int) -> list[tuple[int, int, int]]:
-    """Classes of set sizes: smallest and largest size, and parts enough that similar sets agree on one.
+def most_different(a: int, b: int, percent: int) -> int:
+    """In how many shingles sets of these sizes can differ and still reach the threshold."""
+    return (a + b) * (100 - percent) // (100 + percent)
 
-    Sets of sizes a <= b that reach the threshold differ in at most
-    (a + b)(100 - percent) / (100 + percent) shingles.
-    """
+
+def size_classes(largest: int, percent: int) -> list[tuple[int, int, int]]:
+    """Classes of set sizes: smallest and largest size, and the number of parts their sets are cut into."""
     classes, low = [], 1
     while low <= largest:
         high = max(low, int(low * _CLASS_GROWTH))
-        classes.append((low, high, 2 * high * (100 - percent) // (100 + percent) + 1))
+        classes.append((low, high, int((most_different(high, high, percent) + 1) * _SPARE_PARTS)))
         low = high + 1
     return classes
 
 
 def _signatures(shingles: np.ndarray, classes: list[tuple[int, int, int]], percent: int) -> np.ndarray:
-    """A hash for each part of the set, for its own size class and any larger one that can hold partners."""
+    """Hashes of the fullest parts of the set, for its own size class and any larger one that can hold partners."""
     n, found = len(shingles), []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
     for number, (low, high, parts) in enumerate(classes):
-        # Sets in one part altogether can only link when they are equal, which needs no signature.
-        if parts > 1 and n <= high and 100 * n >= percent * low:
+        differ = most_different(n, min(high, 100 * n // percent), percent)
+        # Sets that may not differ can only link when they are equal, which needs no signature.
+        if differ and n <= high and 100 * n >= percent * low:
             edges = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
             cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
             tags = np.arange(parts, dtype=np.uint64) + np.uint64(number << 32)
-            found.append(mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(tags + np.uint64(1))))
+            hashes = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(tags + np.uint64(1)))
+            # Both sets rank an equal part alike: by its size, then by its place.
+            found.append(hashes[np.argsort(-np.diff(cuts), kind="stable")[: differ + 1]])
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 

@@ -82,6 +82,21 @@ def test_jaccard_components(docs, empty):
     assert jaccard.shingle_components(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_part(percent):
+    draw = np.random.default_rng(5)
+    classes = jaccard.size_classes(2000, percent)
+    for _ in range(3000):
+        common = draw.integers(0, 1 << 63, int(10 ** draw.uniform(0, 3)), np.uint64) * np.uint64(2)
+        # As many shingles of their own as the threshold allows, split at random.
+        spare = len(common) * (100 - percent) // percent
+        own = draw.integers(0, 1 << 63, spare, np.uint64) * np.uint64(2) + np.uint64(1)
+        cut = draw.integers(0, spare + 1)
+        a, b = (np.unique(np.concatenate([common, part])) for part in (own[:cut], own[cut:]))
+        if spare:
+            assert np.intersect1d(*(jaccard._signatures(s, classes, percent) for s in (a, b))).size
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {tuple(r) for r in component_roots(links).collect()} == {(i, 0) for i in range(1, 40)}
