@@ -42,7 +42,7 @@ def encoder(definition: str) -> "PieceEncoder":
 class PieceEncoder:
     """Encodes texts to ids, remembering up to `capacity` pieces."""
 
-    def __init__(self, definition: str, capacity: int = 3 << 19):
+    def __init__(self, definition: str, capacity: int = 3 << 18):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -50,9 +50,10 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.capacity = capacity
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the remembered pieces, as at the end of a partition: the worker process lives on."""
         self.place: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
@@ -61,7 +62,7 @@ class PieceEncoder:
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of every text, without added special tokens."""
         if len(self.place) > self.capacity:
-            self._forget()
+            self.forget()
         pieces, counts = [], []
         for text in texts:
             parts = _CUT.split(text)
