@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +67,7 @@ def remove_repeats(
     plan = _Plan(window, max(0, math.ceil(math.log2(max(1, size / 6 / bucket_words)))))
     # Chunks are dealt by row number, so that repeated keys or texts can't fill one of them.
     dealt = docs.select(
+        F.monotonically_increasing_id().alias("seq"),
         F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(chunks)).alias("chunk"),
         body.alias("text"),
         packed_row(without(docs, text)).alias("row"),
@@ -92,6 +94,11 @@ def kept_words_digest(text: Column) -> Column:
 # ---------------------------------------------------------------- one chunk of texts
 
 
+def _in_order(texts: pa.Table) -> pa.Table:
+    """The chunk's rows in the order of the input; a shuffle delivers them in any order, each time anew."""
+    return texts.take(pc.sort_indices(texts.column("seq")))
+
+
 def _words(texts: pa.Table) -> Words:
     """Word hashes of a chunk, hashed a few megabytes at a time."""
     data, offsets = text_buffer(texts.column("text"))
@@ -187,7 +194,7 @@ def _ask_windows(texts: pa.Table, mail: pa.Table, plan: _Plan) -> pa.Table:
     """One question per distinct window around an anchor: its whole hash, and whether it recurs here."""
     if not texts.num_rows:
         return _MAIL.empty_table()
-    chunk, words = texts.column("chunk")[0].as_py(), _words(texts)
+    chunk, words = texts.column("chunk")[0].as_py(), _words(_in_order(texts.select(["seq", "text"])))
     at, hashes = words.windows(plan.block)
     values, _, place = _distinct(hashes)
     anchors = at[_opened(mail, values, plan.bucket_bits)[place]]
@@ -227,6 +234,7 @@ def _any(again: list[np.ndarray], place: np.ndarray, n: int) -> np.ndarray:
 
 def _cut(texts: pa.Table, mail: pa.Table, plan: _Plan) -> pa.Table:
     """Drop the words that repeated windows cover."""
+    texts = _in_order(texts)
     words = _words(texts)
     n = len(words.hashes)
     at, hashes = words.windows(plan.window)

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,22 @@ def test_repeated_passages(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_do_not_depend_on_the_order_of_delivery():
+    draw, plan = random.Random(3), repeats._Plan(window=9, bucket_bits=0)
+    passage = " ".join(f"p{i}" for i in range(12))
+    texts = [" ".join(f"w{draw.random()}" for _ in range(draw.randint(0, 60))) + f" {passage}" * (i % 3 == 0) for i in range(30)]
+    table = pa.table({"seq": range(30), "chunk": [0] * 30, "text": texts, "row": range(30)})
+
+    def delivered():
+        return table.take(pa.array(draw.sample(range(30), 30)))
+
+    anchors = repeats._answer_blocks(repeats._ask_blocks(delivered(), plan))
+    windows = repeats._answer_windows(repeats._ask_windows(delivered(), anchors, plan))
+    cut = repeats._cut(delivered(), windows, plan).to_pylist()
+    assert {r["row"]: r["n_removed"] for r in cut} == {i: 12 * (i % 3 == 0) for i in range(30)}
+    assert not any("p" in r["text"] for r in cut)
+
+
 def test_jaccard_components(docs, empty):
     rows, size, percent = docs.collect(), 2, 70
     sets = []
