@@ -151,14 +151,14 @@ def language_of(model: LanguageModel | None, text: Column) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         languages, scores = [], []
         data, offsets = text_buffer(texts)
-        letters = np.concatenate([[0], np.cumsum(_ASCII_LETTERS[data])])
-        plain = letters[offsets[1:]] > letters[offsets[:-1]]
-        for start, stop in row_blocks(offsets, 1 << 21):
-            for at in range(start, stop, 1000):
-                part = texts.slice(at, min(1000, stop - at))
+        # Small blocks: what is computed for a text takes many times its own space.
+        for start, stop in row_blocks(offsets):
+            for at in range(start, stop, 250):
+                part = texts.slice(at, min(250, stop - at))
                 names, sure = model.predict(features(part)) if model else ([UNKNOWN] * len(part), [0.0] * len(part))
                 for i, (name, score) in enumerate(zip(names, sure)):
-                    written = plain[at + i] or any(map(str.isalpha, part[i].as_py() or ""))
+                    letters = _ASCII_LETTERS[data[offsets[at + i] : offsets[at + i + 1]]]
+                    written = letters.any() or any(map(str.isalpha, part[i].as_py() or ""))
                     languages.append(name if written else UNKNOWN)
                     scores.append(float(score) if written else 0.0)
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
