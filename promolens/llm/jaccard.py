@@ -45,20 +45,22 @@ def shingle_components(
     percent: int = 80,
     family_shingles: int = 1 << 20,
 ) -> DataFrame:
-    """`docs` with `n_shingles`, `n_links` and `component_id`.
+    """`docs` with `n_shingles`, `n_links`, `component_id` and `component_root`.
 
     A document's set holds the distinct runs of `words` words, A-Z folded to a-z;
     a document of fewer words is one shingle, one without words is empty and
     linked with nothing.  Documents link when the intersection of their sets is at
     least `percent` percent of the union.  `n_links` counts a document's links,
     `component_id` is the smallest `key` reachable by links.  Null keys don't count
-    for the smallest; a component of null keys alone has a null id.  Columns that
-    already have the names of the added ones are replaced.
+    for the smallest; a component of null keys alone has a null id.  `component_root`
+    tells components apart also where keys are null or repeated; it is null for
+    documents without words.  Columns that already have the names of the added ones
+    are replaced.
 
     `family_shingles` bounds the shingles that one task compares.
     """
     ship_package(docs.sparkSession)
-    docs = without(docs, "n_shingles", "n_links", "component_id")
+    docs = without(docs, "n_shingles", "n_links", "component_id", "component_root")
     sets = F.arrow_udf(lambda t: _summaries(t, words), _SET)
     body = column(docs, text)
     # Only small columns travel from here on; the texts are read again where they are needed.
@@ -83,13 +85,14 @@ def shingle_components(
     lowest = known.groupBy("id").agg(F.min("key").alias("low")).join(sets_of, "id")
     named = lowest.groupBy("root").agg(F.min("low").alias("component_id")).join(sets_of, "root")
     found = docs.select(packed_row(docs).alias("row"), sets(body).alias("set")).select("row", "set.*")
-    named = named.select(F.col("id").alias("set_id"), "n_links", "component_id")
+    named = named.select(F.col("id").alias("set_id"), "n_links", "component_id", "root")
     joined = found.join(named, (F.col("id") == F.col("set_id")) & (F.col("n") > 0), "left")
     return joined.select(
         "row.*",
         F.col("n").alias("n_shingles"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("row").getField(key)).alias("component_id"),
+        F.col("root").alias("component_root"),
     )
 
 
