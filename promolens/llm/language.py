@@ -111,18 +111,26 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 600) -> LanguageModel | None:
     """Learn from the labelled rows of `docs`; None if there are none.
 
-    About `rows_per_language` rows of each language are drawn by a hash of their text, so the
-    examples fit one machine whatever the corpus.  All of the drawn texts' features are used.
+    About `rows_per_language` different texts of each language are drawn by their hash, so the
+    examples fit one machine whatever the corpus, and copies neither crowd out a language nor
+    add to it.  All of the drawn texts' features are used.
     """
     ship_package(docs.sparkSession)
     known = docs.select(column(docs, text).alias("text"), column(docs, lang).alias("lang")).where("lang is not null and text is not null")
-    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    known = known.withColumn("hash", F.xxhash64("text", F.lit("sample")))
+    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not counts:
         return None
     shares = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, rows_per_language / n))])
-    drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20)
-    pack = F.arrow_udf(lambda t: pa.array([row.astype(np.float16).tobytes() for row in features(t)], pa.binary()), "binary")
-    sample = known.where(drawn).select("lang", pack("text").alias("x")).toArrow()
+    drawn = F.pmod("hash", F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20)
+
+    def packed(texts: pa.Array) -> pa.Array:
+        # Small blocks: features take many times the space of their text.
+        blocks = (features(texts.slice(at, 250)) for at in range(0, len(texts), 250))
+        return pa.array([row.astype(np.float16).tobytes() for block in blocks for row in block], pa.binary())
+
+    pack = F.arrow_udf(packed, "binary")
+    sample = known.where(drawn).dropDuplicates(["lang", "hash"]).select("lang", pack("text").alias("x")).toArrow()
     labels = np.array(sample.column("lang").to_pylist(), dtype=object)
     x = np.stack([np.frombuffer(b.as_buffer(), np.float16) for b in sample.column("x")]).astype(np.float32)
 

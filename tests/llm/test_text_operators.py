@@ -239,3 +239,10 @@ def test_languages(spark, sf01):
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("é",)], "text string")
     assert [r[0].lang == "und" for r in odd.select(language.language_of(model, F.col("text"))).collect()] == [True, True, True, False]
     assert language.fit_languages(table.limit(0)) is None
+
+
+def test_languages_are_learned_from_different_texts(spark):
+    # Made-up texts: one language has many copies of two texts, the other has two texts.
+    rows = [("hyvää huomenta", "fi"), ("kiitos paljon", "fi")] * 200 + [("good morning", "en"), ("thank you", "en")]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), rows_per_language=2)
+    assert model.families == {"germanic": ["en"], "uralic": ["fi"]}
