@@ -47,12 +47,13 @@ def mark_leaks(
     """
     ship_package(docs.sparkSession)
     docs = without(docs, "n_words", "n_hit", "items", "spans")
-    items = items.select(column(items, item_id).cast("string").alias("id"), column(items, item_text).alias("text")).where("text is not null")
+    items = items.select(column(items, item_id).cast("string").alias("id"), column(items, item_text).alias("text")).where("text is not null").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = max(1, math.ceil(size / block_bytes))
     found = F.lit(None).cast(_FOUND)
     for number in range(passes):
-        block = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
+        # The id counts too, so that many items of one text are spread over the passes.
+        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).collect()
         scan = _scanner([(r.id, r.text) for r in block], window)
         marked = docs.withColumn("spans", scan(column(docs, text), found))
         docs = materialize(marked) if passes > 1 else marked

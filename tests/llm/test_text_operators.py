@@ -137,6 +137,16 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontaminate.mark_leaks(empty, table).count() == 0
 
 
+def test_benchmark_items_of_one_text_are_spread_over_passes(spark, monkeypatch):
+    text, blocks, scanner = " ".join(f"w{i}" for i in range(12)), [], decontaminate._scanner
+    monkeypatch.setattr(decontaminate, "_scanner", lambda items, window: blocks.append(len(items)) or scanner(items, window))
+    items = spark.createDataFrame([(f"q{i:02}", text) for i in range(60)] + [(None, text)] * 60, "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"before {text} after"), (2, "other words")], "doc_id long, text string")
+    found = decontaminate.mark_leaks(docs, items, block_bytes=20 * len(text)).orderBy("doc_id").collect()
+    assert sum(blocks) == 61 and max(blocks) < 40
+    assert [(r.n_hit, r["items"]) for r in found] == [(12, [f"q{i:02}" for i in range(60)]), (0, [])]
+
+
 def test_token_counts_and_ids_match_the_libraries(spark, docs):
     import sentencepiece
     from tokenizers import Tokenizer
