@@ -85,6 +85,20 @@ def scan_preamble_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conform_columns_strict(spark: SparkSession, data_dir: str, refused_output: str | None = None) -> DataFrame:
+    """Records of every loadable file with the required columns renamed and all other columns kept.
+
+    Files that lack a required column are refused: `refused_output` (by default a new folder
+    under the checkpoint folder) gets one message for each, naming all columns it lacks.
+    """
+    lines = ex.read_export_lines(spark, data_dir)
+    files = ex.export_layouts(lines)
+    message = F.concat("file_name", F.lit(" lacks required columns: "), F.array_join("missing_columns", ", "))
+    refused = files.where(~F.col("loadable")).select("file_name", message.alias("message"))
+    store(refused, refused_output or new_output_folder(spark, "refused-files"))
+    return ex.conform_columns(ex.records(lines, files.where("loadable")), files)
+
+
 def union_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard-layout records of all loadable files aligned by canonical name, cleaned text."""
     cells = _parsed(spark, data_dir)[2]

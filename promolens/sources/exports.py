@@ -283,6 +283,35 @@ def record_cells(recs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def conform_columns(recs: DataFrame, files: DataFrame) -> DataFrame:
+    """Records of loadable files: required columns under their canonical names, all others kept.
+
+    Columns: file_name, record_no, the columns needed for facts, and `other_columns`,
+    an array of `header` and `value` in header order.  Of equal headers only the first
+    counts, and cells without a header are left out.  Values are unquoted but not cleaned.
+    """
+    header = F.when(F.col("layout") == STANDARD, F.col("h1")).otherwise(F.col("h4"))
+    bound = F.array(*[F.col(f"pos_{c}") for c in LOAD_REQUIRED])
+    placed = F.transform("header", lambda h, i: F.struct(h.alias("header"), (i + 1).cast("int").alias("position")))
+    others = F.filter(placed, lambda x: (
+        (x["header"] != "") & (F.array_position("header", x["header"]) == x["position"]) & ~F.array_contains(bound, x["position"])
+    ))
+    layouts = files.where("loadable").withColumn("header", header)
+    layouts = layouts.select("file_name", *[f"pos_{c}" for c in LOAD_REQUIRED], others.alias("others"))
+    cells = F.col("cells")
+    return (
+        recs.join(layouts, "file_name", "inner")
+        .withColumn("cells", split_csv_record("record"))
+        .select(
+            "file_name", F.col("record_no").cast("long").alias("record_no"),
+            *[missing_to_null(F.try_element_at(cells, F.col(f"pos_{c}"))).alias(c) for c in LOAD_REQUIRED],
+            F.transform("others", lambda x: F.struct(
+                x["header"].alias("header"), missing_to_null(F.try_element_at(cells, x["position"])).alias("value")
+            )).alias("other_columns"),
+        )
+    )
+
+
 def export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw canonical cells of every data record of every file with a layout."""
     lines = read_export_lines(spark, data_dir)

@@ -48,6 +48,26 @@ def test_standard_scan_matches_brute_force(spark, data_dir):
     assert _sorted(got) == _sorted(expected)
 
 
+def test_strict_columns_match_brute_force(spark, data_dir, scratch):
+    files = brute.parse_files(data_dir)
+
+    def value(cells, at):
+        return None if at >= len(cells) or cells[at] in brute.MISSING_TOKENS else cells[at]
+
+    expected, required = [], ("offer_id", "activity_date", "views", "leads")
+    for name, f in files.items():
+        if f["loadable"]:
+            bound = [f["pos"][c] for c in required]
+            others = [i for i, h in enumerate(f["header"]) if h and f["header"].index(h) == i and i not in bound]
+            for i, cells in enumerate(f["records"], start=1):
+                expected.append((name, i, *[value(cells, at) for at in bound], [(f["header"][at], value(cells, at)) for at in others]))
+    found = export_jobs.conform_columns_strict(spark, data_dir, f"{scratch}/refused")
+    assert found.columns == ["file_name", "record_no", *required, "other_columns"]
+    assert _sorted((*r[:-1], [tuple(o) for o in r[-1]]) for r in found.collect()) == _sorted(expected)
+    refused = {r.file_name: r.message for r in spark.read.parquet(f"{scratch}/refused").collect()}
+    assert refused == {n: f"{n} lacks required columns: {', '.join(f['missing'])}" for n, f in files.items() if not f["loadable"]}
+
+
 def test_preamble_scan_matches_brute_force(spark, data_dir):
     files = brute.parse_files(data_dir)
     cols = ("offer_id", "activity_date", "views", "leads", "offer_name", "provider_name")
