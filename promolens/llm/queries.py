@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm.archives import mark_revisits, read_archives, records_of, write_archives
+from promolens.llm.clustering import cluster_vectors
 from promolens.llm.decontaminate import mark_leaks
 from promolens.llm.fingerprints import as_text, fingerprint, likeness, spliced, with_next
 from promolens.llm.jaccard import shingle_components
 from promolens.llm.language import fit_languages, language_of
+from promolens.llm.nearest import nearest_vectors
 from promolens.llm.packing import pack_documents
 from promolens.llm.repeats import kept_words_digest, remove_repeats
 from promolens.llm.sharding import assign_shards, rendezvous_shard
@@ -118,3 +120,19 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by 90 percent of their three-word shingles."""
     found = shingle_components(_documents(spark, data_dir, "doc_id", "text"), words=3, percent=90)
     return found.select("doc_id", F.col("n_shingles"), "component_id", "n_links")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
+    """The five embeddings most like each one whose id is divisible by `every`."""
+    rows = spark.read.parquet(table_path(data_dir, "embeddings"))
+    found = nearest_vectors(rows, rows.where(F.col("vec_id") % every == 0), k=5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 16 clusters, with the inertia and a digest of the final centroid of each."""
+    found = cluster_vectors(spark.read.parquet(table_path(data_dir, "embeddings")), clusters=16, rounds=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(
+        F.col("key").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256")
+    )
