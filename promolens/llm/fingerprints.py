@@ -71,6 +71,8 @@ def with_next(docs: DataFrame, key: str, text: str, bucket_bytes: int = 16 << 20
     # Rows without a key fall into a range of their own behind all others.
     keyed = rows.withColumn("k", F.coalesce(F.col("key").cast("double"), F.lit(math.nan)))
     keyed = Bucketizer(splits=splits, inputCol="k", outputCol="range", handleInvalid="keep").transform(keyed).drop("k")
+    # Spark deals rows out anew for a window over a float, but not over a whole number.
+    keyed = keyed.withColumn("range", F.col("range").cast("int"))
 
     # One row per range: its first key, and the range that comes before it (the last one for the first).
     firsts = keyed.groupBy("range").agg(F.min("key").alias("first"))
