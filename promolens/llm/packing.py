@@ -104,7 +104,6 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, tiers
             sequences, open_pieces = pack_pieces(pool, tiers)
             if sequences:
                 yield rows(sequences)
-    tokens.forget()
     if open_pieces:
         sequences, open_pieces = pack_pieces([Piece(p.doc, p.start, p.ids) for p in open_pieces], tiers, last=True)
         yield rows(sequences + [(tiers[-1], open_pieces)] * bool(open_pieces))

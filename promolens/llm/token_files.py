@@ -102,7 +102,6 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_
             lengths += map(len, found)
             rest = np.concatenate([rest, *found]).astype(np.uint32)
             flush(block_ids)
-    tokens.forget()
     if file is None:
         return
     flush(0)

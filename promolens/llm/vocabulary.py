@@ -40,9 +40,9 @@ def encoder(definition: str) -> "PieceEncoder":
 
 
 class PieceEncoder:
-    """Encodes texts to ids, remembering up to `capacity` pieces."""
+    """Encodes texts to ids, remembering about `capacity` pieces, the ones that come again for longest."""
 
-    def __init__(self, definition: str, capacity: int = 3 << 18):
+    def __init__(self, definition: str, capacity: int = 1 << 19):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -53,16 +53,26 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        """Free the remembered pieces, as at the end of a partition: the worker process lives on."""
+        """Free all remembered pieces."""
         self.place: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
         self.used = 0
+        self.came_again = np.zeros(1 << 16, bool)
+
+    def _forget_rare(self) -> None:
+        """Keep the pieces that came again after they were learned, or none if those alone fill half the memory."""
+        kept = [piece for piece, at in self.place.items() if self.came_again[at]]
+        old = [self.place[piece] for piece in kept]
+        bodies = [self.ids[self.ends[at - 1] if at else 0 : self.ends[at]] for at in old]
+        self.forget()
+        if kept and len(kept) <= self.capacity // 2:
+            self._remember(kept, np.fromiter(map(len, bodies), np.int64, len(bodies)), np.concatenate(bodies))
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of every text, without added special tokens."""
         if len(self.place) > self.capacity:
-            self.forget()
+            self._forget_rare()
         pieces, counts = [], []
         for text in texts:
             parts = _CUT.split(text)
@@ -70,8 +80,10 @@ class PieceEncoder:
             pieces.append("\0" + parts[0])
             pieces += parts[1:]
             counts.append(len(parts))
+        known = len(self.place)
         self._learn([p for p in dict.fromkeys(pieces) if p not in self.place])
         at = np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
+        self.came_again[at[at < known]] = True
         begins = np.where(at > 0, self.ends[at - 1], 0)
         sizes = self.ends[at] - begins
         stops = np.cumsum(sizes)
@@ -86,12 +98,16 @@ class PieceEncoder:
         plain = [p[1:] if p[0] == "\0" else " " + p for p in pieces]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        known, end = len(self.place), self.used + int(sizes.sum())
+        self._remember(pieces, sizes, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())))
+
+    def _remember(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        known, end = len(self.place), self.used + len(ids)
         if known + len(pieces) > len(self.ends):
             self.ends = np.resize(self.ends, 2 * (known + len(pieces)))
+            self.came_again = np.append(self.came_again, np.zeros(len(self.ends) - len(self.came_again), bool))
         if end > len(self.ids):
             self.ids = np.resize(self.ids, 2 * end)
         self.ends[known : known + len(pieces)] = self.used + np.cumsum(sizes)
-        self.ids[self.used : end] = np.fromiter((i for ids in found for i in ids), np.uint32, end - self.used)
+        self.ids[self.used : end] = ids
         self.used = end
         self.place.update(zip(pieces, range(known, known + len(pieces))))

@@ -256,3 +256,15 @@ def test_languages_are_learned_from_different_texts(spark):
     rows = [("hyvää huomenta", "fi"), ("kiitos paljon", "fi")] * 200 + [("good morning", "en"), ("thank you", "en")]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), rows_per_language=2)
     assert model.families == {"germanic": ["en"], "uralic": ["fi"]}
+
+
+def test_remembered_pieces_give_the_same_ids():
+    """However little is remembered, ids equal those of the whole text."""
+    definition = read_tokenizer(tokenizer_path("byte_bpe_50k.json"))
+    small = type(encoder(definition))(definition, capacity=20)
+    draw = random.Random(1)
+    for _ in range(40):
+        texts = [" ".join(draw.choices(["alpha", "beta", "gamma,", "x1", "é", "  ", str(draw.random())], k=12)) for _ in range(3)]
+        for text, ids in zip(texts, small.encode(texts)):
+            assert ids.tolist() == small.tokenizer.encode(text, add_special_tokens=False).ids
+    assert 0 < small.came_again.sum() and len(small.place) < 100
