@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.frames import column, materialize, ship_package
+from promolens.llm.frames import column, materialize, one_task_each, ship_package
 from promolens.llm.storage import create, open_stream
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -106,7 +106,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = 1 << 20) -> DataFrame:
     """
     ship_package(archives.sparkSession)
     schema = ", ".join(f"{name} {kind}" for name, kind in _CHUNKS.items())
-    return archives.select("path").repartition("path").mapInArrow(lambda batches: _read(batches, chunk_bytes), schema)
+    return one_task_each(archives.select("path")).mapInArrow(lambda batches: _read(batches, chunk_bytes), schema)
 
 
 def records_of(chunks: DataFrame) -> DataFrame:

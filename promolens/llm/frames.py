@@ -39,6 +39,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def one_task_each(files: DataFrame, most: int = 10_000) -> DataFrame:
+    """A stored list of files dealt to about as many tasks as it has rows, `most` at the most.
+
+    The rows are so small that Spark would otherwise read all files in one task.
+    """
+    return files.repartition(max(1, min(files.count(), most)), "path")
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.llm.components import component_roots
@@ -167,14 +167,14 @@ def _signatures(shingles: np.ndarray, classes: list[tuple[int, int, int]], perce
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Part signatures, each with one set that has it, for a few megabytes of text at a time.
+    """Part signatures, each with one set that has it, for two megabytes of text at a time.
 
     Other sets read with that one are tied to it by a signature of their own, so a part
     that very many documents share is not sent once for each of them.
     """
     for batch in batches:
         _, offsets = text_buffer(batch.column(0))
-        for start, stop in row_blocks(offsets, 8 << 20):
+        for start, stop in row_blocks(offsets, 2 << 20):
             rows = _signed(batch.column(0).slice(start, stop - start), words, percent)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["part", "id"])
 
@@ -197,10 +197,12 @@ def _signed(texts: pa.Array, words: int, percent: int) -> tuple[np.ndarray, np.n
 
 
 def _links_of(signed: DataFrame) -> DataFrame:
-    """Links from every set to the smallest one that shares a part with it."""
-    # Each read has merged its own rows already, so they are shuffled as they are.
-    shared = signed.repartition("part").groupBy("part").agg(F.min("id").alias("b"), F.collect_set("id").alias("ids")).where("size(ids) > 1")
-    return shared.select(F.explode("ids").alias("a"), "b")
+    """Links from every set to the smallest one that shares a part with it.
+
+    Each part's sets are sorted, not collected, so a part of any number of sets fits.
+    """
+    in_order = Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    return signed.select(F.col("id").alias("a"), F.first("id").over(in_order).alias("b")).where("a <> b")
 
 
 # ---------------------------------------------------------------- answers within a family
@@ -213,14 +215,36 @@ def _join_families(texts: DataFrame, members: DataFrame, words: int, percent: in
     # A set meets its own cell once, and every other cell of the family once.
     others = F.transform(F.sequence(F.lit(0), F.col("cells") - 1), lambda c: F.struct(F.least(c, "cell").alias("i"), F.greatest(c, "cell").alias("j")))
     members = members.select("id", "family", "copies", "cell", F.explode(others).alias("task"))
-    wanted = members.select("id").distinct()
-    bodies = texts.select("text", F.arrow_udf(lambda t: _summaries(t, words), _SET)("text").alias("set"))
-    bodies = bodies.select("text", F.col("set.id").alias("id")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    # Few texts belong to a family.  The filter drops most others where they are read, and copies are
+    # reduced to one before they travel; the join decides.
+    wanted = _id_filter(members)
+    found = texts.mapInArrow(lambda batches: _texts_of(batches, words, wanted), "id long, text string")
+    bodies = found.groupBy("id").agg(F.first("text").alias("text"))
     # Texts travel, not their sets: they are a fraction of the size.
     tasks = members.join(bodies, "id").select("family", "task.i", "task.j", "cell", "id", "copies", "text")
     return tasks.groupBy("family", "i", "j").applyInArrow(lambda t: _answer(t, words, percent), _FAMILY)
 
 
+def _id_filter(members: DataFrame, bits: int = 1 << 26) -> np.ndarray:
+    """A Bloom filter of the members' ids: 8 MB, whatever their number."""
+    place = F.pmod("id", F.lit(bits))
+    filled = members.groupBy(F.floor(place / 32).cast("int").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")
+    )
+    table, out = filled.toArrow(), np.zeros(bits // 32, np.uint32)
+    out[table.column("word").to_numpy()] = table.column("bits").to_numpy()
+    return out
+
+
+def _texts_of(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Texts whose set may be one of those in the filter, with its id."""
+    for batch in batches:
+        ids = _summaries(batch.column(0), words).field("id").to_numpy()
+        place = ids % (32 * len(wanted))
+        likely = (wanted[place >> 5] >> (place & 31).astype(np.uint32)) & np.uint32(1) == 1
+        yield pa.RecordBatch.from_arrays([pa.array(ids[likely]), batch.column(0).filter(pa.array(likely))], ["id", "text"])
+
+
 def _answer(family: pa.Table, words: int, percent: int) -> pa.Table:
     """All links between the sets of one task, as a leader and a number of links for each set."""
     sets = list(_shingle_sets(family.column("text"), words))

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.llm.frames import column, materialize, ship_package
+from promolens.llm.frames import column, materialize, one_task_each, ship_package
 from promolens.llm.storage import create, open_file
 from promolens.llm.vocabulary import encoder, read_tokenizer
 from promolens.llm.words import row_blocks, text_buffer
@@ -125,7 +125,7 @@ def _table(arrays: list, names: list[str]) -> bytes:
 def read_token_files(files: DataFrame, key_type: str = "long") -> DataFrame:
     """Documents of the files that `write_token_files` returned: `key`, `start`, `n_tokens`, `ids`."""
     ship_package(files.sparkSession)
-    places = files.select("path", "start").repartition("path")
+    places = one_task_each(files.select("path", "start"))
     return places.mapInArrow(_read, f"key {key_type}, start long, n_tokens long, ids binary")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from promolens.llm import archives, decontaminate, fingerprints, jaccard, language, packing, repeats, sharding, token_counts, token_files
 from promolens.llm.components import component_roots
 from promolens.llm.vocabulary import encoder, read_tokenizer, tokenizer_path
+from promolens.session import new_output_folder
 
 SCHEMA = "doc_id long, text string, lang string, chunk string, n_words string, `a.b` int"
 
@@ -268,3 +269,12 @@ def test_remembered_pieces_give_the_same_ids():
         for text, ids in zip(texts, small.encode(texts)):
             assert ids.tolist() == small.tokenizer.encode(text, add_special_tokens=False).ids
     assert 0 < small.came_again.sum() and len(small.place) < 100
+
+
+def test_files_are_read_by_several_tasks(spark):
+    many = spark.createDataFrame([(i, "http://x", f"page {i}") for i in range(60)], "page_id long, url string, html string").repartition(12)
+    made = archives.write_archives(archives.mark_revisits(many), new_output_folder(spark, "many-archives"))
+    assert made.count() == 12
+    read = archives.read_archives(made)
+    assert read.select(F.spark_partition_id()).distinct().count() > 3
+    assert archives.records_of(read).count() == 60
