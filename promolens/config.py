@@ -102,3 +102,7 @@ DEFAULT_TOP_N = 3
 # Rows shown by the catalog listing and the facts preview.
 CATALOG_LISTING_ROWS = 300
 PREVIEW_ROWS = 500
+
+# Period and offers of the reports that ask for both when none are given.
+SAMPLE_PERIOD = ("2024-04-01", "2024-04-30")
+SAMPLE_OFFERS = ("500001", "00000001", "00000002", "00000010", "00000010", "3", "unknown")

@@ -82,6 +82,22 @@ def daily_facts(rollup: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
+def named_daily_facts(rollup: DataFrame) -> DataFrame:
+    """The daily fact table with each offer's `catalog_name` beside its first attributes.
+
+    The catalog name also counts rows without a valid date; they give no facts.
+    """
+    per_offer, valid = Window.partitionBy(OFFER_ID), F.col(ACTIVITY_DATE).isNotNull()
+    named = rollup.select(
+        OFFER_ID,
+        ACTIVITY_DATE,
+        *[rounded(m).alias(m) for m in METRICS],
+        *[F.min(F.when(valid, F.col(a))).over(per_offer).getField("v").alias(a) for a in ATTRIBUTES],
+        F.min("offer_name").over(per_offer).getField("v").alias("catalog_name"),
+    )
+    return named.where(valid).select(*FACT_COLUMNS, "catalog_name")
+
+
 def first_attributes(rollup: DataFrame) -> DataFrame:
     """Per offer with a valid-date row: first non-null name, provider and categories."""
     return (

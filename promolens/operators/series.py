@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +77,24 @@ def monthly_kpi_series(spark: SparkSession, daily: DataFrame, min_date: dt.date
     return kpi_rows(spine, by=["month_start"]).select("month_start", *KPI_COLUMNS[1:])
 
 
-def approx_daily_active_offers(daily: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct offers with a fact per day (HyperLogLog++, mergeable across partitions)."""
-    return daily.groupBy(ACTIVITY_DATE).agg(
-        F.approx_count_distinct(OFFER_ID, rsd=relative_sd).cast("double").alias("active_offers")
+def daily_offer_sketches(rows: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Per day with a valid row: a sketch of its offers, about 2^lg_size bytes at most.
+
+    Sketches are built from single rows, so no offer is grouped on its own.  Those of several
+    exports or days merge into one, as `merge_offer_sketches` and `offers_in_sketches` do.
+    """
+    # A prefix keeps the blank key, which a sketch would skip.
+    key = F.concat(F.lit("k"), F.col(OFFER_ID))
+    return rows.where(F.col(ACTIVITY_DATE).isNotNull()).groupBy(ACTIVITY_DATE).agg(
+        F.hll_sketch_agg(key, F.lit(lg_size)).alias("offers")
     )
+
+
+def merge_offer_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per day from several tables of daily sketches."""
+    return sketches.groupBy(ACTIVITY_DATE).agg(F.hll_union_agg("offers").alias("offers"))
+
+
+def offers_in_sketches(sketches: DataFrame, by: Sequence[str] = (ACTIVITY_DATE,)) -> DataFrame:
+    """Estimated number of distinct offers in each group of daily sketches."""
+    return sketches.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_union_agg("offers")).cast("double").alias("active_offers"))

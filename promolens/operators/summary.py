@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.config import ACTIVITY_DATE, ATTRIBUTES, OFFER_ID, REPORT_METRICS
-from promolens.operators.facts import rounded
+from promolens.operators.facts import first_candidate, rounded
 from promolens.operators.periods import Period
 
 SUMMARY_METRIC_COLUMNS = (
@@ -103,3 +103,42 @@ def offer_period_summary(rollup: DataFrame, period: Period, fact_filter: Column
         .where(F.col("active"))
     )
     return sort_summary(finish_summary(totals))
+
+
+def stored_period_summary(facts: DataFrame, period: Period) -> DataFrame:
+    """The per-offer comparison from stored daily facts with catalog names, in report order.
+
+    Only the days of both windows are read.  An offer's names and attributes are the same on
+    all its facts, so they are grouping keys and need no search.
+    """
+    d = F.col(ACTIVITY_DATE)
+    within = facts.where(period.in_either(d))
+    sums = window_sums(period.in_current(d), period.in_previous(d), metric_col=F.col)
+    kept = [a for a in ATTRIBUTES if a != "offer_name"]
+    totals = within.groupBy(OFFER_ID, "catalog_name", *kept).agg(*sums)
+    return sort_summary(finish_summary(totals))
+
+
+PROVIDER_COLUMNS = ("provider_id", "provider_name", "offers", *SUMMARY_METRIC_COLUMNS)
+
+
+def provider_period_summary(rows: DataFrame, period: Period) -> DataFrame:
+    """The period comparison per provider: one row for each `provider_id` with a fact in either window.
+
+    `rows` are canonical rows with a cleaned `provider_id`.  An offer belongs to its first provider
+    with all its facts; offers without one share a row.  Conversion is that of the provider's sums.
+    """
+    d = F.col(ACTIVITY_DATE)
+    daily = rows.where(d.isNotNull()).groupBy(OFFER_ID, ACTIVITY_DATE).agg(
+        *[F.sum(m).alias(m) for m in REPORT_METRICS],
+        first_candidate("provider_id").alias("provider_id"), first_candidate("provider_name").alias("provider_name"),
+    )
+    offers = daily.groupBy(OFFER_ID).agg(
+        *window_sums(period.in_current(d), period.in_previous(d)),
+        F.min("provider_id").getField("v").alias("provider_id"), F.min("provider_name").alias("provider_name"),
+    )
+    sums = [F.sum(f"{m}_{when}").alias(f"{m}_{when}") for m in REPORT_METRICS for when in ("cur", "prev")]
+    providers = offers.groupBy("provider_id").agg(
+        *sums, F.min("provider_name").getField("v").alias("provider_name"), F.count_if("active").alias("offers")
+    )
+    return metric_changes(providers.where("offers > 0")).select(*PROVIDER_COLUMNS)

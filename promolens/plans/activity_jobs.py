@@ -8,9 +8,12 @@ of the dashboard this library replaces; its previous window is then empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens import config
+from promolens.functions.cleaning import clean_attribute
 from promolens.operators import display as display_ops
 from promolens.operators import facts as facts_ops
 from promolens.operators import insights as insight_ops
@@ -25,7 +28,7 @@ from promolens.operators.periods import Period
 from promolens.session import materialize, new_output_folder
 from promolens.sinks.csv_report import write_report_csv
 from promolens.sinks.tables import store, write_fact_table
-from promolens.sources.activity import activity_rows, read_offer_activity
+from promolens.sources.activity import activity_rows, canonical_rows, read_offer_activity
 
 
 def resolve_period(rows: DataFrame, start=None, end=None) -> Period:
@@ -252,7 +255,72 @@ def monthly_kpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_ops.monthly_kpi_series(spark, daily, lo, hi)
 
 
-def approx_daily_active_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct active offers per day."""
-    rows = activity_rows(spark, data_dir)
-    return series_ops.approx_daily_active_offers(facts_ops.daily_metrics(facts_ops.daily_rollup(rows)))
+def approx_daily_active_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated number of distinct active offers per day, within about 1 percent.
+
+    The daily sketches behind the numbers are stored at `output`; later exports' sketches can be
+    merged into them, and those of several days into one number, without reading exports again.
+    """
+    sketches = series_ops.daily_offer_sketches(activity_rows(spark, data_dir))
+    return series_ops.offers_in_sketches(store(sketches, output or new_output_folder(spark, "offer-sketches")))
+
+
+def load_named_facts(rows: DataFrame, output: str) -> DataFrame:
+    """Store daily facts with catalog names, partitioned by day, for `report_stored_facts`."""
+    return write_fact_table(facts_ops.named_daily_facts(facts_ops.daily_rollup(rows)), output)
+
+
+def report_stored_facts(facts: DataFrame, start, end, output: str, n: int = config.DEFAULT_TOP_N) -> DataFrame:
+    """Every report of one period from stored facts alone; returns the per-offer summary.
+
+    Below `output`: `summary`, `kpis`, `insight_feed` and `daily_leads_trend` as Parquet, and the
+    summary as `summary_csv`.  Only the days of the period and of the one before it are read.
+    """
+    period = Period(start, end)
+    summary = store(summary_ops.stored_period_summary(facts, period), f"{output}/summary")
+    trend = trend_ops.daily_trend(facts, period.in_current(), "leads", config.CURRENT_PERIOD_LABEL, "leads")
+    for name, report in (
+        ("kpis", kpi_ops.kpi_summary(facts, period)), ("insight_feed", insight_ops.insight_feed(summary, n)), ("daily_leads_trend", trend),
+    ):
+        store(report, f"{output}/{name}")
+    # Reading a stored table loses the report's order.
+    write_report_csv(summary_ops.sort_summary(summary), f"{output}/summary_csv")
+    return summary
+
+
+def stored_facts_report(
+    spark: SparkSession, data_dir: str, start=config.SAMPLE_PERIOD[0], end=config.SAMPLE_PERIOD[1], output: str | None = None
+) -> DataFrame:
+    """Load the export once into stored facts, then build a period's reports from those facts.
+
+    Facts go to `facts` below `output` and serve any further period through `report_stored_facts`.
+    """
+    Period(start, end)
+    target = output or new_output_folder(spark, "stored-facts")
+    facts = load_named_facts(activity_rows(spark, data_dir), f"{target}/facts")
+    return report_stored_facts(facts, start, end, f"{target}/reports")
+
+
+def select_offers(
+    spark: SparkSession, data_dir: str, offer_ids: Iterable[str] = config.SAMPLE_OFFERS, start=config.SAMPLE_PERIOD[0],
+    end=config.SAMPLE_PERIOD[1], output: str | None = None,
+) -> DataFrame:
+    """Period comparison of the listed offers only; their daily facts, on all dates, are stored at `output`."""
+    period = Period(start, end)
+    rows = selection_ops.select_offers(activity_rows(spark, data_dir), offer_ids)
+    facts = load_named_facts(rows, output or new_output_folder(spark, "selected-facts"))
+    return summary_ops.stored_period_summary(facts, period)
+
+
+def provider_period_summary(
+    spark: SparkSession, data_dir: str, start=config.SAMPLE_PERIOD[0], end=config.SAMPLE_PERIOD[1]
+) -> DataFrame:
+    """Period comparison per provider over all its offers."""
+    period = Period(start, end)
+    rows = canonical_rows(read_offer_activity(spark, data_dir), keep=["provider_id"])
+    return summary_ops.provider_period_summary(rows.withColumn("provider_id", clean_attribute("provider_id")), period)
+
+
+def offer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name an offer carried, with where it first and last appeared, to audit renamed offers."""
+    return selection_ops.offer_name_history(activity_rows(spark, data_dir))

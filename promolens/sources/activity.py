@@ -4,6 +4,8 @@ types, so keys keep their leading zeros and dirty cells reach the cleaners."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,13 +44,15 @@ def row_order(source: Column | str, position: Column | str) -> Column:
     return F.struct(source.alias("source"), position.cast("long").alias("position"))
 
 
-def canonical_rows(raw: DataFrame, source_col: str = "source_file", position_col: str = "line_no") -> DataFrame:
+def canonical_rows(
+    raw: DataFrame, source_col: str = "source_file", position_col: str = "line_no", keep: Sequence[str] = ()
+) -> DataFrame:
     """Clean raw export rows into canonical columns.
 
     offer_id is cleaned text ('' when missing), activity_date the parsed date
     (null when invalid; such rows are kept here), metrics exact decimals and
     attributes cleaned text or null.  row_order records export order for the
-    first-value rules.
+    first-value rules.  Columns named in `keep` are carried along unchanged.
     """
     cleaned = raw.select(
         clean_key(OFFER_ID).alias(OFFER_ID),
@@ -56,6 +60,7 @@ def canonical_rows(raw: DataFrame, source_col: str = "source_file", position_col
         *METRICS,
         *[clean_attribute(a).alias(a) for a in ATTRIBUTES],
         row_order(source_col, position_col).alias("row_order"),
+        *keep,
     )
     # Parsing reads the cleaned text several times, so it is cleaned once in
     # its own projection first.
@@ -65,6 +70,7 @@ def canonical_rows(raw: DataFrame, source_col: str = "source_file", position_col
         *[parse_metric(m).alias(m) for m in METRICS],
         *ATTRIBUTES,
         "row_order",
+        *keep,
     )
 
 
