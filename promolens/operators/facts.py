@@ -40,11 +40,11 @@ def rounded(c: str | Column) -> Column:
     return F.bround(c, 0).try_cast("long")
 
 
-def daily_rollup(rows: DataFrame, extra_keys=()) -> DataFrame:
+def daily_rollup(rows: DataFrame, extra_keys=(), attributes=ATTRIBUTES) -> DataFrame:
     """One row per (offer_id, activity_date), the null date included.
 
     Columns: offer_id, activity_date, the four decimal metric sums, one
-    struct(o, v) per attribute holding its earliest non-null value, and
+    struct(o, v) for each of `attributes` holding its earliest non-null value, and
     `row_count`.  `extra_keys` are further grouping columns (such as a flag
     telling which rows may give facts).
     """
@@ -54,7 +54,7 @@ def daily_rollup(rows: DataFrame, extra_keys=()) -> DataFrame:
     return rows.groupBy(OFFER_ID, F.col(ACTIVITY_DATE).alias("_day"), *extra_keys).agg(
         F.max(ACTIVITY_DATE).alias(ACTIVITY_DATE),
         *[F.sum(m).alias(m) for m in METRICS],
-        *[first_candidate(a).alias(a) for a in ATTRIBUTES],
+        *[first_candidate(a).alias(a) for a in attributes],
         F.count(F.lit(1)).alias("row_count"),
     ).drop("_day")
 

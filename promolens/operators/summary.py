@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.config import ACTIVITY_DATE, ATTRIBUTES, OFFER_ID, REPORT_METRICS
-from promolens.operators.facts import first_candidate, rounded
+from promolens.operators.facts import daily_rollup, first_candidate, rounded
 from promolens.operators.periods import Period
 
 SUMMARY_METRIC_COLUMNS = (
@@ -80,29 +80,65 @@ def sort_summary(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summary.orderBy(*by, F.col("leads_cur").desc(), F.col(OFFER_ID).asc())
 
 
-def offer_period_summary(rollup: DataFrame, period: Period, fact_filter: Column | None = None) -> DataFrame:
+def offer_period_summary(
+    rollup: DataFrame, period: Period, fact_filter: Column | None = None, catalog_name: str = "offer_name"
+) -> DataFrame:
     """The 25-column per-offer comparison, in report order.
 
     One aggregation per offer over the daily rollup yields window sums of the
     rounded daily facts, the catalog name (all rows) and the first attributes
     (valid-date rows) together, so the raw input is scanned once and no join
     is needed.  Attributes come from the whole input, not the windows.
-    `fact_filter` limits which rollup rows give facts and attributes; the
-    catalog name still comes from every row.
+    `fact_filter` limits which rollup rows give facts and attributes; the catalog
+    name still comes from every row, from its attribute `catalog_name`.
     """
     d = F.col(ACTIVITY_DATE)
+    totals = compared_totals(rollup, period.in_current(d), period.in_previous(d), fact_filter, catalog_name)
+    return sort_summary(finish_summary(totals))
+
+
+def compared_totals(
+    rollup: DataFrame, in_current: Column, in_previous: Column, fact_filter: Column | None = None,
+    catalog_name: str = "offer_name", by: Sequence[str] = (),
+) -> DataFrame:
+    """Window totals, catalog name and first attributes of each offer with a fact in either window.
+
+    With `by`, each group is a report of its own, and the windows may depend on its columns.
+    """
     facts = F.lit(True) if fact_filter is None else fact_filter
-    valid = d.isNotNull() & facts
-    totals = (
-        rollup.groupBy(OFFER_ID)
+    valid = F.col(ACTIVITY_DATE).isNotNull() & facts
+    return (
+        rollup.groupBy(*by, OFFER_ID)
         .agg(
-            *window_sums(facts & period.in_current(d), facts & period.in_previous(d)),
-            F.min("offer_name").getField("v").alias("catalog_name"),
+            *window_sums(facts & in_current, facts & in_previous),
+            F.min(catalog_name).getField("v").alias("catalog_name"),
             *[F.min(F.when(valid, F.col(a))).getField("v").alias(a) for a in ATTRIBUTES],
         )
         .where(F.col("active"))
     )
-    return sort_summary(finish_summary(totals))
+
+
+PROMOTION_COLUMNS = ("promotion_id", "title")
+
+
+def promotion_summaries(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The per-offer comparison of every promotion over its own files and its own period.
+
+    `rows` are canonical export rows with `file_name`, `loadable` and `catalog_name`; `files` has one row
+    per listed file with its promotion's `promotion_id`, `title`, `start_date` and `end_date`.  The
+    daily sums, names and attributes are kept apart by promotion from the first aggregation on.
+    """
+    promotion = ("promotion_id", "title", "start_date", "end_date")
+    tagged = rows.join(files.select("file_name", "promotion_id"), "file_name")
+    rollup = daily_rollup(tagged, ("promotion_id", "loadable"), (*ATTRIBUTES, "catalog_name"))
+    # Runs and titles are added to the daily sums, of which there are far fewer than rows.
+    rollup = rollup.join(files.select(*promotion).distinct(), "promotion_id")
+    d, start, end = F.col(ACTIVITY_DATE), F.col("start_date"), F.col("end_date")
+    before = F.date_sub(start, F.datediff(end, start) + 1)
+    totals = compared_totals(
+        rollup, d.between(start, end), (d >= before) & (d < start), F.col("loadable"), "catalog_name", PROMOTION_COLUMNS
+    )
+    return finish_summary(totals, PROMOTION_COLUMNS)
 
 
 def stored_period_summary(facts: DataFrame, period: Period) -> DataFrame:

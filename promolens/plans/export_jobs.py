@@ -19,10 +19,11 @@ from promolens.operators import facts as facts_ops
 from promolens.operators import kpis as kpi_ops
 from promolens.operators import summary as summary_ops
 from promolens.operators import trend as trend_ops
-from promolens.plans.activity_jobs import period_and_rollup, resolve_period
-from promolens.session import new_output_folder
+from promolens.plans.activity_jobs import resolve_period
+from promolens.session import materialize, new_output_folder, table_path
 from promolens.sinks.tables import store, write_fact_table
 from promolens.sources import exports as ex
+from promolens.sources.csv_files import csv_file_lines
 
 SCAN_COLUMNS = ("file_name", "record_no", *CANONICAL_ORDER)
 PREAMBLE_SCAN_COLUMNS = ("file_name", "record_no", OFFER_ID, ACTIVITY_DATE, "views", "leads", "offer_name", "provider_name")
@@ -49,6 +50,21 @@ def export_rows(spark: SparkSession, data_dir: str, loading: bool = True) -> Dat
     return ex.canonical_export_rows(_parsed(spark, data_dir, loading)[2])
 
 
+def report_rows(lines: DataFrame) -> DataFrame:
+    """Cleaned rows for reports: `loadable` ones give facts, and all may name offers in the catalog.
+
+    A file whose line 1 has a key and a date, but whose facts stand under the full header on
+    line 4, is read both ways, as its profile and its facts are.
+    """
+    _, files, cells = parse_lines(lines)
+    rows = ex.canonical_export_rows(cells)
+    two_headers = files.where("loadable and layout <> profile_layout").select("file_name")
+    if two_headers.isEmpty():
+        return rows
+    again = parse_lines(lines.join(two_headers, "file_name", "left_semi"), loading=False)[2]
+    return rows.unionByName(ex.canonical_export_rows(again).withColumn("loadable", F.lit(False)))
+
+
 def ingest_export_files(
     spark: SparkSession, data_dir: str, output: str | None = None, unresolved_output: str | None = None
 ) -> DataFrame:
@@ -59,8 +75,26 @@ def ingest_export_files(
     listed with the required columns they miss at `unresolved_output`.  Both default
     to new folders under the checkpoint folder.
     """
-    _, files, cells = _parsed(spark, data_dir)
-    rows = ex.canonical_export_rows(cells).where(F.col("loadable")).drop("loadable")
+    return _store_facts(ex.read_export_lines(spark, data_dir), output, unresolved_output)
+
+
+def ingest_csv_folder(
+    spark: SparkSession, folder: str, output: str | None = None, unresolved_output: str | None = None
+) -> DataFrame:
+    """Daily facts from the CSV files in `folder` and its subfolders, stored like those of `ingest_export_files`.
+
+    Every file counts by itself, whatever its name: first attributes follow the order of folders,
+    then of files and records.  The lines are stored once in the checkpoint folder with their numbers, as
+    parsing reads them more than once.
+    """
+    lines = store(csv_file_lines(spark, folder), new_output_folder(spark, "csv-lines"))
+    return _store_facts(lines, output, unresolved_output)
+
+
+def _store_facts(lines: DataFrame, output: str | None, unresolved_output: str | None) -> DataFrame:
+    spark = lines.sparkSession
+    _, files, cells = parse_lines(lines)
+    rows = ex.canonical_export_rows(cells).where(F.col("loadable"))
     facts = facts_ops.daily_facts(facts_ops.daily_rollup(rows))
     unresolved = files.where(~F.col("loadable")).select("file_name", "layout", "missing_columns")
     store(unresolved, unresolved_output or new_output_folder(spark, "unresolved-files"))
@@ -168,19 +202,49 @@ def export_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts_ops.date_bounds(export_rows(spark, data_dir, loading=False))
 
 
+def _report_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = report_rows(ex.read_export_lines(spark, data_dir))
+    return facts_ops.daily_rollup(rows, ("loadable",), (*config.ATTRIBUTES, "catalog_name"))
+
+
 def _export_rollup(spark: SparkSession, data_dir: str, start=None, end=None):
     """Period and daily rollup (keyed also on `loadable`) of the export rows."""
-    return period_and_rollup(export_rows(spark, data_dir), start, end, extra_keys=("loadable",))
+    rollup = _report_rollup(spark, data_dir)
+    if start is None or end is None:
+        rollup = materialize(rollup)
+    return resolve_period(rollup, start, end), rollup
 
 
 def export_offer_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per-offer period comparison from delivered exports.
 
     Facts and attributes come from loadable files; names from every
-    profilable file (the catalog), so the rollup also keys on `loadable`.
+    profilable file (the catalog).
     """
     period, rollup = _export_rollup(spark, data_dir, start, end)
-    return summary_ops.offer_period_summary(rollup, period, fact_filter=F.col("loadable"))
+    return summary_ops.offer_period_summary(rollup, period, F.col("loadable"), "catalog_name")
+
+
+def promotion_offer_summaries(
+    spark: SparkSession, data_dir: str, output: str | None = None, refused_output: str | None = None
+) -> DataFrame:
+    """Per promotion, the comparison of its offers during its run with the equally long period before.
+
+    Each promotion counts only its own export files, names and attributes included.  The summaries are
+    stored as one table at `output`, sorted by promotion; promotions whose start is after their
+    end get no report and are listed at `refused_output`.  Both default to new folders under
+    the checkpoint folder.
+    """
+    promotions = spark.read.parquet(table_path(data_dir, "promotions")).select("promotion_id", "title", "start_date", "end_date")
+    files = spark.read.parquet(table_path(data_dir, "promotion_files")).select("file_name", "promotion_id")
+    refused = promotions.where("start_date > end_date")
+    store(refused, refused_output or new_output_folder(spark, "refused-promotions"))
+    listed = materialize(files.join(promotions.where("start_date <= end_date"), "promotion_id"))
+    # Files of no promotion are left out before they are parsed.
+    lines = ex.read_export_lines(spark, data_dir).join(listed.select("file_name"), "file_name", "left_semi")
+    summaries = summary_ops.promotion_summaries(report_rows(lines), listed)
+    in_order = summaries.repartitionByRange("promotion_id", OFFER_ID).sortWithinPartitions("promotion_id", OFFER_ID)
+    return store(in_order, output or new_output_folder(spark, "promotion-summaries"))
 
 
 def export_kpi_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -197,8 +261,6 @@ def export_daily_leads_trend(spark: SparkSession, data_dir: str, start=None, end
     return trend_ops.daily_trend(daily, period.in_current(), "leads", config.CURRENT_PERIOD_LABEL, "leads")
 
 
-
-
 def full_period_report(
     spark: SparkSession, data_dir: str, start=None, end=None, output: str | None = None, top_n: int = config.DEFAULT_TOP_N
 ) -> DataFrame:
@@ -218,10 +280,10 @@ def full_period_report(
 
     checkpoint_dir(spark)
     target = output or new_output_folder(spark, "period-report")
-    rollup = facts_ops.daily_rollup(export_rows(spark, data_dir), extra_keys=("loadable",)).checkpoint(eager=True)
+    rollup = materialize(_report_rollup(spark, data_dir))
     period = resolve_period(rollup, start, end)
     loaded = rollup.where(F.col("loadable")).drop("loadable")
-    summary = summary_ops.offer_period_summary(rollup, period, fact_filter=F.col("loadable")).checkpoint(eager=True)
+    summary = summary_ops.offer_period_summary(rollup, period, F.col("loadable"), "catalog_name").checkpoint(eager=True)
     daily = facts_ops.daily_metrics(loaded)
     kpis = kpi_ops.kpi_summary(daily, period)
     reports = {

@@ -11,21 +11,34 @@ no file has to be read by a single task.
 
 from __future__ import annotations
 
-import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _below(spark: SparkSession, path: str) -> Column:
+    """Each file's path below the folder that `path` names or starts with."""
+    fixed = re.split(r"[*?\[{]", path, maxsplit=1)
+    folder = fixed[0] if len(fixed) == 1 else fixed[0].rpartition("/")[0]
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder or "/").toUri().getPath().rstrip("/") + "/"
+    # Spark gives paths as URLs, in which only a plus sign stands for itself.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    start = F.instr(full, F.lit(root))
+    # Of a path that doesn't show the folder, as through a mounted store, all is kept.
+    return F.when(start > 0, F.substring(full, start + len(root), F.length(full))).otherwise(full)
+
+
 def csv_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The export-lines table of the CSV files at `path` (a folder or a glob).
+    """The export-lines table of the CSV files at `path` (a folder with all its subfolders, or a glob).
 
-    file_name is the file's base name and delivered_at its modification time.
-    Lines are split on line feeds only; a trailing carriage return stays in
-    the line, as in stored line tables.
+    file_name is the file's path below the folder, so files of one name in different folders stay
+    apart; delivered_at is its modification time.  Lines are split on line feeds only; a
+    trailing carriage return stays in the line, as in stored line tables.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
+        _below(spark, path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         F.monotonically_increasing_id().alias("row_in_split"),
@@ -41,15 +54,8 @@ def csv_file_lines(spark: SparkSession, path: str) -> DataFrame:
         "line_no", (F.col("lines_before") + F.row_number().over(in_split)).cast("int")
     )
     return numbered.select(
-        F.element_at(F.split(F.col("file_path"), "/"), -1).alias("file_name"),
+        "file_name",
         "line_no",
         "line",
         F.col("delivered_at").cast("timestamp_ntz").alias("delivered_at"),
     )
-
-
-def write_lines_table(lines: DataFrame, data_dir: str) -> str:
-    """Store a lines table as `<data_dir>/export_lines.parquet` for the export jobs."""
-    target = os.path.join(data_dir, "export_lines.parquet")
-    lines.write.mode("overwrite").parquet(target)
-    return target

@@ -109,6 +109,7 @@ def resolve_layouts(headers: DataFrame, loading: bool = True) -> DataFrame:
     """Per file: layout, loadable, missing_columns, header_line and `pos_<column>` per canonical column.
 
     With `loading`, a header that binds all columns needed for facts comes before one that doesn't.
+    `loadable` tells whether there is such a header, `profile_layout` which layout a profile takes.
     """
     folded = F.reverse(F.transform(F.col("h4"), F.lower))
     bound = headers.withColumns({
@@ -118,11 +119,16 @@ def resolve_layouts(headers: DataFrame, loading: bool = True) -> DataFrame:
     std_ok = F.col(f"std_{OFFER_ID}").isNotNull() & F.col(f"std_{ACTIVITY_DATE}").isNotNull()
     pre_ok = F.col(f"pre_{OFFER_ID}").isNotNull() & F.col(f"pre_{ACTIVITY_DATE}").isNotNull()
     std_full, pre_full = (
-        F.lit(loading) & F.forall(F.array(*[F.col(f"{kind}_{c}") for c in LOAD_REQUIRED]), lambda x: x.isNotNull())
+        F.forall(F.array(*[F.col(f"{kind}_{c}") for c in LOAD_REQUIRED]), lambda x: x.isNotNull())
         for kind in ("std", "pre")
     )
-    layout = F.when(std_full, STANDARD).when(pre_full, PREAMBLE).when(std_ok, STANDARD).when(pre_ok, PREAMBLE)
-    out = bound.withColumn("layout", layout)
+    profile_layout = F.when(std_ok, STANDARD).when(pre_ok, PREAMBLE)
+    load_layout = F.when(std_full, STANDARD).when(pre_full, PREAMBLE)
+    out = bound.withColumns({
+        "layout": F.coalesce(load_layout, profile_layout) if loading else profile_layout,
+        "loadable": load_layout.isNotNull(),
+        "profile_layout": profile_layout,
+    })
     is_std, is_pre = F.col("layout") == STANDARD, F.col("layout") == PREAMBLE
     out = out.withColumns({
         f"pos_{c}": F.when(is_std, F.col(f"std_{c}")).when(
@@ -134,12 +140,8 @@ def resolve_layouts(headers: DataFrame, loading: bool = True) -> DataFrame:
     missing = F.array_sort(F.filter(
         F.array(*[F.when(judged[c].isNull(), F.lit(c)) for c in LOAD_REQUIRED]), lambda x: x.isNotNull()
     ))
-    loadable = F.col("layout").isNotNull()
-    for c in LOAD_REQUIRED:
-        loadable = loadable & F.col(f"pos_{c}").isNotNull()
     return out.withColumns({
         "missing_columns": missing,
-        "loadable": loadable,
         "header_line": F.when(is_std, F.lit(1)).when(is_pre, F.lit(PREAMBLE_LINES + 1)),
     }).drop(*[f"std_{c}" for c in CANONICAL], *[f"pre_{c}" for c in PREAMBLE_ALIASES])
 
@@ -271,13 +273,13 @@ def record_cells(recs: DataFrame, files: DataFrame) -> DataFrame:
     Columns: file_name, record_no, layout, loadable, `raw_<column>` per
     canonical column (null when the file lacks it).
     """
-    file_cols = files.select("file_name", "layout", "loadable", *[f"pos_{c}" for c in CANONICAL])
+    file_cols = files.select("file_name", "layout", "profile_layout", "loadable", *[f"pos_{c}" for c in CANONICAL])
     cells = F.col("cells")
     return (
         recs.join(file_cols, "file_name", "inner")
         .withColumn("cells", split_csv_record("record"))
         .select(
-            "file_name", F.col("record_no").cast("long").alias("record_no"), "layout", "loadable",
+            "file_name", F.col("record_no").cast("long").alias("record_no"), "layout", "profile_layout", "loadable",
             *[F.try_element_at(cells, F.col(f"pos_{c}")).alias(f"raw_{c}") for c in CANONICAL],
         )
     )
@@ -320,18 +322,22 @@ def export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_export_rows(cells: DataFrame) -> DataFrame:
-    """Cleaned canonical rows (as for the activity table) plus `loadable`.
+    """Cleaned canonical rows (as for the activity table) plus `loadable`, `catalog_name` and `file_name`.
 
-    row_order is (file_name, record_no).  Only loadable files give facts;
-    the others still name offers in the catalog.
+    row_order is (file_name, record_no); files of one folder tree come folder by folder.
+    Only loadable files give facts; the others still name offers in the catalog.  `catalog_name`
+    is the offer's name where the row was read with the layout that the catalog takes, else null.
     """
+    folder_by_folder = F.translate("file_name", "/", "\x01")
     cleaned = cells.select(
         clean_key(F.col(f"raw_{OFFER_ID}")).alias(OFFER_ID),
         clean_cell(F.col(f"raw_{ACTIVITY_DATE}")).alias("_date_text"),
         *[F.col(f"raw_{m}").alias(m) for m in METRICS],
         *[clean_attribute(F.col(f"raw_{a}")).alias(a) for a in ATTRIBUTES],
-        row_order("file_name", "record_no").alias("row_order"),
+        row_order(folder_by_folder, "record_no").alias("row_order"),
         "loadable",
+        (F.col("layout") == F.col("profile_layout")).alias("_profiled"),
+        "file_name",
     )
     return cleaned.select(
         OFFER_ID,
@@ -340,6 +346,8 @@ def canonical_export_rows(cells: DataFrame) -> DataFrame:
         *ATTRIBUTES,
         "row_order",
         "loadable",
+        F.when(F.col("_profiled"), F.col("offer_name")).alias("catalog_name"),
+        "file_name",
     )
 
 

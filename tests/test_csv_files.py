@@ -47,3 +47,24 @@ def test_line_numbers_survive_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(rows) == 5000
     assert all(int(r.line.split(",")[0]) == r.line_no for r in rows)
+
+
+def test_files_of_one_name_stay_apart(spark, scratch):
+    """Each file is read by its own header; first values follow the order of the folders."""
+    texts = {
+        "b": "id,date,조회수_전체,상담수_전체,name\n1,2024-03-01,1,1,\"open quote",
+        "a 1+é": PREAMBLE_EXPORT,
+        "a": "date,id,name,상담수_전체,조회수_전체\n2024-03-01,1,First,2,3",
+        "a.csv": "id,date,조회수_전체,상담수_전체,name\n1,2024-03-02,1,1,Second",
+    }
+    root = os.path.join(scratch, "tree")
+    for name, text in texts.items():
+        os.makedirs(os.path.join(root, name))
+        with open(os.path.join(root, name, "export.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    assert {r.file_name for r in csv_file_lines(spark, root).collect()} == {f"{name}/export.csv" for name in texts}
+    assert {r.file_name for r in csv_file_lines(spark, f"{root}/a*").collect()} == {f"{name}/export.csv" for name in texts if name != "b"}
+    found = export_jobs.ingest_csv_folder(spark, root).collect()
+    table = write_files(spark, os.path.join(scratch, "table"), texts)
+    assert sorted(map(repr, found)) == sorted(map(repr, export_jobs.ingest_export_files(spark, table).collect()))
+    assert {(r.offer_id, r.views, r.offer_name) for r in found if r.offer_id == "1"} == {("1", 4, "First"), ("1", 1, "First")}

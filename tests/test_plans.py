@@ -6,7 +6,10 @@ import os
 
 import pytest
 
+from promolens.operators.facts import daily_facts, daily_rollup
 from promolens.plans import activity_jobs, export_jobs, request_jobs
+from promolens.sources.activity import activity_rows
+from promolens.sources.exports import read_export_lines
 from tests.conftest import data_root
 
 
@@ -19,12 +22,23 @@ def data_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
+def parsed_activity(spark, data_dir):
+    """The facts of `ingest_activity_table` before they are stored."""
+    return daily_facts(daily_rollup(activity_rows(spark, data_dir)))
+
+
+def parsed_exports(spark, data_dir):
+    """The facts of `ingest_export_files` before they are stored."""
+    return export_jobs.ingest_lines(read_export_lines(spark, data_dir))
+
+
 @pytest.mark.parametrize("job", [
-    activity_jobs.ingest_activity_table, activity_jobs.insight_feed, activity_jobs.summary_display,
-    export_jobs.ingest_export_files, request_jobs.request_insight_feeds,
+    parsed_activity, parsed_exports, activity_jobs.insight_feed, activity_jobs.summary_display,
+    activity_jobs.provider_period_summary, request_jobs.request_insight_feeds,
 ])
 def test_no_python_in_plans(spark, data_dir, job):
     plan = _plan(job(spark, data_dir))
+    assert "Scan" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
@@ -46,6 +60,6 @@ def test_stored_facts_prune_days(spark, data_dir, scratch):
 
 
 def test_line_windows_are_cut_into_blocks(spark, data_dir):
-    plan = _plan(export_jobs.ingest_export_files(spark, data_dir))
+    plan = _plan(parsed_exports(spark, data_dir))
     windows = [line for line in plan.splitlines() if "Window [" in line and "line_no" in line]
     assert windows and all("block" in w for w in windows)
