@@ -162,7 +162,7 @@ def export_summary_csv(spark: SparkSession, data_dir: str, start=None, end=None,
     Without `output` the report goes to a new folder under the session's
     checkpoint folder.
     """
-    summary = _summary(spark, data_dir, start, end)[0]
+    summary = materialize(_summary(spark, data_dir, start, end)[0])
     target = output or new_output_folder(spark, "summary-csv")
     write_report_csv(summary, target)
     return summary
