@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from pathlib import Path
 
 import promolens
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def memory_returned(result):
+    """`result` as it is, after the memory that a task no longer uses went back to the system.
+
+    Worker processes outlive their tasks; several stages in a row would otherwise each leave
+    their largest share behind in every one.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+    return result
+
+
 def one_task_each(files: DataFrame, most: int = 10_000) -> DataFrame:
     """A stored list of files dealt to about as many tasks as it has rows, `most` at the most.
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.llm.components import component_roots
-from promolens.llm.frames import column, materialize, packed_row, ship_package, without
+from promolens.llm.frames import column, materialize, memory_returned, packed_row, ship_package, without
 from promolens.llm.words import byte_codes, hash_words, mix, row_blocks, text_buffer
 
 _CLASS_GROWTH = 1.3
@@ -177,6 +177,7 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterat
         for start, stop in row_blocks(offsets, 2 << 20):
             rows = _signed(batch.column(0).slice(start, stop - start), words, percent)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["part", "id"])
+    memory_returned(None)
 
 
 def _signed(texts: pa.Array, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -222,7 +223,7 @@ def _join_families(texts: DataFrame, members: DataFrame, words: int, percent: in
     bodies = found.groupBy("id").agg(F.first("text").alias("text"))
     # Texts travel, not their sets: they are a fraction of the size.
     tasks = members.join(bodies, "id").select("family", "task.i", "task.j", "cell", "id", "copies", "text")
-    return tasks.groupBy("family", "i", "j").applyInArrow(lambda t: _answer(t, words, percent), _FAMILY)
+    return tasks.groupBy("family", "i", "j").applyInArrow(lambda t: memory_returned(_answer(t, words, percent)), _FAMILY)
 
 
 def _id_filter(members: DataFrame, bits: int = 1 << 26) -> np.ndarray:

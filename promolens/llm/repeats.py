@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.frames import column, packed_row, ship_package, without
+from promolens.llm.frames import column, memory_returned, packed_row, ship_package, without
 from promolens.llm.words import Words, byte_codes, hash_words, row_blocks, text_buffer
 
 _MAIL = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("kind", pa.int8()), ("body", pa.binary())])
@@ -73,14 +73,14 @@ def remove_repeats(
         packed_row(without(docs, text)).alias("row"),
     )
     by_chunk = dealt.groupBy("chunk")
-    questions = by_chunk.applyInArrow(lambda t: _ask_blocks(t, plan), _MAIL_DDL)
+    questions = by_chunk.applyInArrow(lambda t: memory_returned(_ask_blocks(t, plan)), _MAIL_DDL)
     anchors = questions.groupBy("bucket").applyInArrow(_answer_blocks, _MAIL_DDL)
     windows = by_chunk.cogroup(anchors.groupBy("chunk")).applyInArrow(
-        lambda t, mail: _ask_windows(t, mail, plan), _MAIL_DDL
+        lambda t, mail: memory_returned(_ask_windows(t, mail, plan)), _MAIL_DDL
     )
     repeats = windows.groupBy("bucket").applyInArrow(_answer_windows, _MAIL_DDL)
     schema = dealt.select("text", "row", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    cut = by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(lambda t, mail: _cut(t, mail, plan), schema)
+    cut = by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(lambda t, mail: memory_returned(_cut(t, mail, plan)), schema)
     return cut.select(
         *[F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns], "n_words", "n_removed"
     )
