@@ -13,10 +13,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from itertools import chain, repeat
 
 import numpy as np
 
-_CUT = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
+# The space comes first, so that the search skips from one to the next.
+_CUT = re.compile(r" (?<=[\w!-~] )(?=[\w!-~])")
 _ENCODERS: dict[int, "PieceEncoder"] = {}
 
 
@@ -80,10 +82,13 @@ class PieceEncoder:
             pieces.append("\0" + parts[0])
             pieces += parts[1:]
             counts.append(len(parts))
-        known = len(self.place)
-        self._learn([p for p in dict.fromkeys(pieces) if p not in self.place])
-        at = np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
-        self.came_again[at[at < known]] = True
+        at = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
+        self.came_again[at[at >= 0]] = True
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            missing = [pieces[i] for i in new.tolist()]
+            self._learn(list(dict.fromkeys(missing)))
+            at[new] = np.fromiter(map(self.place.__getitem__, missing), np.int64, len(missing))
         begins = np.where(at > 0, self.ends[at - 1], 0)
         sizes = self.ends[at] - begins
         stops = np.cumsum(sizes)
@@ -93,12 +98,10 @@ class PieceEncoder:
         return np.split(ids, bounds) if counts else []
 
     def _learn(self, pieces: list[str]) -> None:
-        if not pieces:
-            return
         plain = [p[1:] if p[0] == "\0" else " " + p for p in pieces]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self._remember(pieces, sizes, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())))
+        self._remember(pieces, sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
 
     def _remember(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
         known, end = len(self.place), self.used + len(ids)
