@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import dataset, fs
 
 
 def _locate(url: str) -> tuple[fs.FileSystem, str]:
@@ -27,3 +27,11 @@ def open_file(url: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
     store, path = _locate(url)
     return store.open_input_file(path)
+
+
+def read_table(folder: str, **part: int) -> pa.Table:
+    """The rows of one part of a Parquet table that Spark wrote partitioned by the column named."""
+    store, path = _locate(folder)
+    (name, value), = part.items()
+    stored = dataset.dataset(path, filesystem=store, partitioning="hive")
+    return stored.to_table(filter=dataset.field(name) == value)

@@ -125,7 +125,7 @@ def test_benchmark_leaks(spark, docs, empty):
     long = next(t for t in rows.values() if len(t.split()) == 90)
     items = [("q1", "".join(c.upper() if c.isascii() else c for c in " ".join(long.split()[20:40]))), ("q2", "ONE!"), ("q3", None), (None, "one"), ("q4", "...")]
     table = spark.createDataFrame(items, "item_id string, text string")
-    for size in (1 << 20, 60):  # one automaton, and several passes
+    for size in (1 << 20, 60):  # one automaton, and several
         found = decontaminate.mark_leaks(docs, table, block_bytes=size)
         hits = [(r.text, r.n_hit, r["items"], r.spans) for r in found.where("n_hit > 0").collect()]
         assert {t for t, *_ in hits} >= {long, "one"}
@@ -138,16 +138,41 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontaminate.mark_leaks(empty, table).count() == 0
 
 
-def test_benchmark_items_of_one_text_are_spread_over_passes(spark, monkeypatch):
-    text, blocks, scanner = " ".join(f"w{i}" for i in range(12)), [], decontaminate._scanner
-    monkeypatch.setattr(decontaminate, "_scanner", lambda items, window: blocks.append(len(items)) or scanner(items, window))
+def test_benchmark_items_of_one_text_are_spread_over_blocks(spark, monkeypatch, scratch):
+    text = " ".join(f"w{i}" for i in range(12))
+    monkeypatch.setattr(decontaminate, "new_output_folder", lambda spark, name: f"{scratch}/{name}")
     items = spark.createDataFrame([(f"q{i:02}", text) for i in range(60)] + [(None, text)] * 60, "item_id string, text string")
     docs = spark.createDataFrame([(1, f"before {text} after"), (2, "other words")], "doc_id long, text string")
     found = decontaminate.mark_leaks(docs, items, block_bytes=20 * len(text)).orderBy("doc_id").collect()
+    blocks = [r["count"] for r in spark.read.parquet(f"{scratch}/items").groupBy("block").count().collect()]
     assert sum(blocks) == 61 and max(blocks) < 40
     assert [(r.n_hit, r["items"]) for r in found] == [(12, [f"q{i:02}" for i in range(60)]), (0, [])]
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 6])
+def test_leaks_equal_a_search_for_every_run(window):
+    rng = random.Random(window)
+    some = lambda most: " ".join(rng.choices(["a", "b", "Ö", "d1"], k=rng.randint(0, most)))
+    for _ in range(300):
+        items, text = [(str(i), some(9)) for i in range(4)], some(30)
+        words, hit, ids = text.split(), set(), set()
+        for item, passage in items:
+            sought = passage.split()
+            size = min(window, len(sought))
+            runs = [sought[i : i + size] for i in range(len(sought) - size + 1)] if size else []
+            for at in range(len(words)):
+                if words[at : at + size] in runs:
+                    hit |= set(range(at, at + size))
+                    ids.add(item)
+        halves = decontaminate.find(decontaminate.build_automaton(items[:2], window), text)
+        for found in (
+            decontaminate.find(decontaminate.build_automaton(items, window), text),
+            decontaminate.find(decontaminate.build_automaton(items[2:], window), text, halves),
+        ):
+            assert (found["n_words"], found["n_hit"], found["items"]) == (len(words), len(hit), sorted(ids))
+            assert sum(len(text[s["start"] : s["stop"]].split()) for s in found["spans"]) == len(hit)
+
+
 def test_token_counts_and_ids_match_the_libraries(spark, docs):
     import sentencepiece
     from tokenizers import Tokenizer
