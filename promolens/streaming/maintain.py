@@ -12,9 +12,9 @@ Two ways in:
   last committed version before n, so a replayed batch rewrites its own
   version instead of counting twice.
 
-Layout of a maintained table folder: `v=<n>/state` (mergeable state),
-`v=<n>/facts` or `v=<n>/catalog` (the published table), `v=<n>/ledger`
-(merged files), committed by a marker.
+A maintained table folder holds a folder `v=<n>` for each version, committed by a
+marker, with the `ledger` of merged files.  A catalog is stored whole in every version
+(`state` and `catalog`); daily facts are stored by day, see `promolens.streaming.day_store`.
 """
 
 from __future__ import annotations
@@ -30,27 +30,30 @@ from promolens.sources.exports import (
     LINES_SCHEMA, canonical_export_rows, export_layouts, record_cells, records,
 )
 from promolens.streaming import state as st
+from promolens.streaming.day_store import add_rows, read_facts
 
 LEDGER_SCHEMA = "source_file string"
 
 
 # ---- batch merges -------------------------------------------------------
 
-def _merge_step(table: VersionedTable, batch: DataFrame, file_col: str, build_state, merge, publish, part: str):
-    """Merge the not-yet-merged files of `batch` into the latest version; returns the version used."""
-    spark = table.spark
+def _add_to_catalog(table: VersionedTable, version: int, prev: int | None, rows: DataFrame) -> None:
+    """Write `version`: the catalog of version `prev` and that of canonical `rows` together."""
+    added = st.catalog_candidates(rows)
+    table.write(version, "state", added if prev is None else st.merge_catalogs(table.read(prev, "state"), added))
+    table.write(version, "catalog", st.catalog_from_state(table.read(version, "state")))
+
+
+def _merge_files(table: VersionedTable, batch: DataFrame, add) -> int:
+    """`add` the not-yet-merged files of `batch` to the latest version; returns the version to read."""
     prev = table.latest()
-    ledger = table.read(prev, "ledger") if prev is not None else spark.createDataFrame([], LEDGER_SCHEMA)
-    fresh = batch.join(ledger.withColumnRenamed("source_file", file_col), file_col, "left_anti")
-    new_files = fresh.select(F.col(file_col).alias("source_file")).distinct()
+    ledger = table.read(prev, "ledger") if prev is not None else table.spark.createDataFrame([], LEDGER_SCHEMA)
+    fresh = batch.join(ledger, "source_file", "left_anti")
+    new_files = fresh.select("source_file").distinct()
     if prev is not None and new_files.isEmpty():
         return prev
     version = 0 if prev is None else prev + 1
-    batch_state = build_state(fresh)
-    merged = batch_state if prev is None else merge(table.read(prev, "state"), batch_state)
-    table.write(version, "state", merged)
-    state = table.read(version, "state")
-    table.write(version, part, publish(state))
+    add(table, version, prev, canonical_rows(fresh))
     table.write(version, "ledger", ledger.unionByName(new_files))
     table.commit(version)
     return version
@@ -59,21 +62,13 @@ def _merge_step(table: VersionedTable, batch: DataFrame, file_col: str, build_st
 def merge_activity_files(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge a batch of whole files of raw activity rows into the daily fact table at `table_dir`."""
     table = VersionedTable(spark, table_dir)
-    version = _merge_step(
-        table, batch, "source_file",
-        lambda rows: st.rollup_state(canonical_rows(rows)), st.merge_rollups, st.facts_from_state, "facts",
-    )
-    return table.read(version, "facts")
+    return read_facts(table, _merge_files(table, batch, add_rows))
 
 
 def merge_catalog_files(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge a batch of whole files of raw activity rows into the offer catalog at `table_dir`."""
     table = VersionedTable(spark, table_dir)
-    version = _merge_step(
-        table, batch, "source_file",
-        lambda rows: st.catalog_candidates(canonical_rows(rows)), st.merge_catalogs, st.catalog_from_state, "catalog",
-    )
-    return table.read(version, "catalog")
+    return table.read(_merge_files(table, batch, _add_to_catalog), "catalog")
 
 
 def read_maintained(spark: SparkSession, table_dir: str, part: str) -> DataFrame:
@@ -82,16 +77,13 @@ def read_maintained(spark: SparkSession, table_dir: str, part: str) -> DataFrame
     version = table.latest()
     if version is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return table.read(version, part)
+    return read_facts(table, version) if part == "facts" else table.read(version, part)
 
 
 # ---- streams ------------------------------------------------------------
 
-def _stream_step(table: VersionedTable, batch_id: int, batch_state: DataFrame, merge, publish, part: str) -> None:
-    prev = table.latest(before=batch_id)
-    merged = batch_state if prev is None else merge(table.read(prev, "state"), batch_state)
-    table.write(batch_id, "state", merged)
-    table.write(batch_id, part, publish(table.read(batch_id, "state")))
+def _stream_step(table: VersionedTable, batch_id: int, rows: DataFrame, add) -> None:
+    add(table, batch_id, table.latest(before=batch_id), rows)
     table.commit(batch_id)
 
 
@@ -114,8 +106,7 @@ def stream_daily_facts(
     stream = reader.parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _stream_step(table, batch_id, st.rollup_state(canonical_rows(batch)), st.merge_rollups,
-                     st.facts_from_state, "facts")
+        _stream_step(table, batch_id, canonical_rows(batch), add_rows)
 
     return _run(stream, handle, os.path.join(table_dir, "_stream_checkpoint"), trigger)
 
@@ -131,8 +122,7 @@ def stream_offer_catalog(
     stream = reader.parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _stream_step(table, batch_id, st.catalog_candidates(canonical_rows(batch)), st.merge_catalogs,
-                     st.catalog_from_state, "catalog")
+        _stream_step(table, batch_id, canonical_rows(batch), _add_to_catalog)
 
     return _run(stream, handle, os.path.join(table_dir, "_stream_checkpoint"), trigger)
 
@@ -158,8 +148,6 @@ def stream_export_files(
         unresolved.write.mode("overwrite").parquet(os.path.join(table_dir, "unresolved", f"batch={batch_id}"))
         rows = canonical_export_rows(record_cells(records(batch, files), files))
         rows = rows.where(F.col("loadable")).drop("loadable")
-        _stream_step(table, batch_id, st.rollup_state(rows), st.merge_rollups, st.facts_from_state, "facts")
+        _stream_step(table, batch_id, rows, add_rows)
 
     return _run(stream, handle, os.path.join(table_dir, "_stream_checkpoint"), trigger)
-
-

@@ -1,40 +1,16 @@
-"""Mergeable state for daily facts and the offer catalog."""
+"""Mergeable state of the offer catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.config import ACTIVITY_DATE, ATTRIBUTES, METRICS, OFFER_ID
+from promolens.config import OFFER_ID
 from promolens.operators import facts as facts_ops
 
 CATALOG_ATTRIBUTES = ("offer_name", "provider_name")
 
 
-def merge_rollups(*rollups: DataFrame) -> DataFrame:
-    """Combine daily rollups: sums added, earliest attribute candidates kept."""
-    union = rollups[0]
-    for r in rollups[1:]:
-        union = union.unionByName(r)
-    return union.groupBy(OFFER_ID, ACTIVITY_DATE).agg(
-        *[F.sum(m).cast("decimal(38,6)").alias(m) for m in METRICS],
-        *[F.min(a).alias(a) for a in ATTRIBUTES],
-        F.sum("row_count").alias("row_count"),
-    )
-
-
-def rollup_state(rows: DataFrame) -> DataFrame:
-    """Daily rollup of canonical rows in the state's column types."""
-    r = facts_ops.daily_rollup(rows)
-    return r.select(OFFER_ID, ACTIVITY_DATE, *[F.col(m).cast("decimal(38,6)").alias(m) for m in METRICS],
-                    *ATTRIBUTES, "row_count")
-
-
-def facts_from_state(state: DataFrame) -> DataFrame:
-    """The daily fact table of a merged state (rounding and first attributes)."""
-    return facts_ops.daily_facts(state)
-
-
 def catalog_candidates(rows: DataFrame) -> DataFrame:
     """Per offer, the earliest non-null name and provider candidates (all rows)."""
     return rows.groupBy(OFFER_ID).agg(*[facts_ops.first_candidate(a).alias(a) for a in CATALOG_ATTRIBUTES])

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolens.plans import activity_jobs, export_jobs
-from promolens.sources.activity import read_offer_activity
+from promolens.sources.activity import ACTIVITY_SCHEMA, read_offer_activity
 from promolens.sources.exports import read_export_lines
 from promolens.streaming import maintain
 from tests.conftest import data_root
@@ -54,6 +54,27 @@ def test_repeated_batch_leaves_table_unchanged(spark, data_dir, scratch):
     assert VersionedTable(spark, table).latest() == version
 
 
+def test_a_batch_rewrites_only_the_days_it_touches(spark, scratch):
+    def batch(file, *rows):
+        names = ("source_file", "line_no", "offer_id", "offer_name", "activity_date", "views")
+        cells = [dict(zip(names, (file, i, *row))) for i, row in enumerate(rows)]
+        return spark.createDataFrame([tuple(c.get(n) for n in ACTIVITY_SCHEMA.names) for c in cells], ACTIVITY_SCHEMA)
+
+    def facts(df):
+        return {(r.offer_id, str(r.activity_date)): (r.views, r.offer_name) for r in df.collect()}
+
+    table = os.path.join(scratch, "facts")
+    maintain.merge_activity_files(spark, batch("b.csv", ("1", "new", "2024-01-01", "5"), ("1", "new", "2024-01-02", "7"), ("2", None, "2024-01-02", "1"), ("3", "x", "no date", "9")), table)
+    merged = maintain.merge_activity_files(spark, batch("a.csv", ("1", "old", "2024-01-02", "10"), ("", None, "2024-01-02", "4")), table)
+    # The earlier file gives the name of all the offer's days, also of those not rewritten.
+    expected = {("1", "2024-01-01"): (5, "old"), ("1", "2024-01-02"): (17, "old"), ("2", "2024-01-02"): (1, None), ("", "2024-01-02"): (4, None)}
+    assert facts(merged) == expected
+    assert [f for f in os.listdir(os.path.join(table, "days", "v=1")) if "=" in f] == ["activity_date=2024-01-02"]
+    assert "dynamicpruning" in merged._jdf.queryExecution().executedPlan().toString()
+    # A batch without a valid date changes nothing.
+    assert facts(maintain.merge_activity_files(spark, batch("c.csv", ("1", "z", "never", "3")), table)) == expected
+
+
 def test_merging_catalog_batches_equals_catalog(spark, data_dir, scratch):
     raw = read_offer_activity(spark, data_dir)
     batches = _file_groups(raw)
