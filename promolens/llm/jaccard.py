@@ -45,7 +45,7 @@ def shingle_components(
     percent: int = 80,
     family_shingles: int = 1 << 20,
 ) -> DataFrame:
-    """`docs` with `n_shingles`, `n_links`, `component_id` and `component_root`.
+    """`docs` with `n_shingles`, `n_links`, `component_id`, `component_root`, `shingle_set` and `component_set`.
 
     A document's set holds the distinct runs of `words` words, A-Z folded to a-z;
     a document of fewer words is one shingle, one without words is empty and
@@ -54,13 +54,16 @@ def shingle_components(
     `component_id` is the smallest `key` reachable by links.  Null keys don't count
     for the smallest; a component of null keys alone has a null id.  `component_root`
     tells components apart also where keys are null or repeated; it is null for
-    documents without words.  Columns that already have the names of the added ones
-    are replaced.
+    documents without words.  `shingle_set` is the same for equal sets, and `component_set`
+    is the one set of the component that stands for it: one that has the smallest key.
+    Columns that already have the names of the added ones are replaced.
+
+    Rows come out distributed by `shingle_set`, so grouping by it moves no text again.
 
     `family_shingles` bounds the shingles that one task compares.
     """
     ship_package(docs.sparkSession)
-    docs = without(docs, "n_shingles", "n_links", "component_id", "component_root")
+    docs = without(docs, "n_shingles", "n_links", "component_id", "component_root", "shingle_set", "component_set")
     sets = F.arrow_udf(lambda t: _summaries(t, words), _SET)
     body = column(docs, text)
     # Only small columns travel from here on; the texts are read again where they are needed.
@@ -83,9 +86,11 @@ def shingle_components(
         "id", F.coalesce("root", "id").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     lowest = known.groupBy("id").agg(F.min("key").alias("low")).join(sets_of, "id")
-    named = lowest.groupBy("root").agg(F.min("low").alias("component_id")).join(sets_of, "root")
+    keyed = F.min(F.when(F.col("low").isNotNull(), F.struct("low", "id"))).getField("id")
+    leads = F.coalesce(keyed, F.min("id")).alias("component_set")
+    named = lowest.groupBy("root").agg(F.min("low").alias("component_id"), leads).join(sets_of, "root")
     found = docs.select(packed_row(docs).alias("row"), sets(body).alias("set")).select("row", "set.*")
-    named = named.select(F.col("id").alias("set_id"), "n_links", "component_id", "root")
+    named = named.select(F.col("id").alias("set_id"), "n_links", "component_id", "root", "component_set")
     joined = found.join(named, (F.col("id") == F.col("set_id")) & (F.col("n") > 0), "left")
     return joined.select(
         "row.*",
@@ -93,6 +98,8 @@ def shingle_components(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("row").getField(key)).alias("component_id"),
         F.col("root").alias("component_root"),
+        F.col("id").alias("shingle_set"),
+        "component_set",
     )
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.frames import column, ship_package
+from promolens.llm.frames import column, memory_returned, ship_package
 from promolens.llm.words import byte_codes, row_blocks, text_buffer
 
 UNKNOWN = "und"
@@ -127,7 +127,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_
     def packed(texts: pa.Array) -> pa.Array:
         # Small blocks: features take many times the space of their text.
         blocks = (features(texts.slice(at, 250)) for at in range(0, len(texts), 250))
-        return pa.array([row.astype(np.float16).tobytes() for block in blocks for row in block], pa.binary())
+        return memory_returned(pa.array([row.astype(np.float16).tobytes() for block in blocks for row in block], pa.binary()))
 
     pack = F.arrow_udf(packed, "binary")
     sample = known.where(drawn).dropDuplicates(["lang", "hash"]).select("lang", pack("text").alias("x")).toArrow()
@@ -169,6 +169,7 @@ def language_of(model: LanguageModel | None, text: Column) -> Column:
                     written = letters.any() or any(map(str.isalpha, part[i].as_py() or ""))
                     languages.append(name if written else UNKNOWN)
                     scores.append(float(score) if written else 0.0)
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        found = pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        return memory_returned(found)
 
     return F.arrow_udf(predict, "struct<lang:string,score:double>")(text)

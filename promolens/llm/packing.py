@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.frames import column, ship_package, without
+from promolens.llm.frames import column, memory_returned, ship_package, without
 from promolens.llm.vocabulary import encoder, read_tokenizer
 from promolens.llm.words import row_blocks, text_buffer
 
@@ -107,6 +107,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, tiers
     if open_pieces:
         sequences, open_pieces = pack_pieces([Piece(p.doc, p.start, p.ids) for p in open_pieces], tiers, last=True)
         yield rows(sequences + [(tiers[-1], open_pieces)] * bool(open_pieces))
+    memory_returned(None)
 
 
 def pack_pieces(pool: list[Piece], tiers: list[int], last: bool = False) -> tuple[list[tuple[int, list[Piece]]], list[Piece]]:
