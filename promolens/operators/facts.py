@@ -14,9 +14,8 @@ Rules:
 
 The workhorse is `daily_rollup`, a single aggregation per (offer, day) that
 carries both the decimal sums and, per attribute, the earliest non-null value
-tagged with its export order.  Its partial aggregation runs before the
-shuffle, so an offer holding a large share of the rows is collapsed on the map
-side, and every later step works on the much smaller daily grain.
+tagged with its export order.  Every later step works on the much smaller
+daily grain.
 """
 
 from __future__ import annotations
@@ -51,7 +50,10 @@ def daily_rollup(rows: DataFrame, extra_keys=(), attributes=ATTRIBUTES) -> DataF
     # The date is returned as an aggregate of its own grouping key, so later
     # filters on it stay above the aggregation: pushed below, they would make
     # the scan parse every raw date cell a second time.
-    return rows.groupBy(OFFER_ID, F.col(ACTIVITY_DATE).alias("_day"), *extra_keys).agg(
+    # Values tagged with their order can only be aggregated in sorted rows.  Dealing the rows out first
+    # lets small partitions be sorted instead of whole input splits; an offer's days go apart.
+    dealt = rows.repartition(OFFER_ID, ACTIVITY_DATE)
+    return dealt.groupBy(OFFER_ID, F.col(ACTIVITY_DATE).alias("_day"), *extra_keys).agg(
         F.max(ACTIVITY_DATE).alias(ACTIVITY_DATE),
         *[F.sum(m).alias(m) for m in METRICS],
         *[first_candidate(a).alias(a) for a in attributes],

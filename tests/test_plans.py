@@ -48,6 +48,11 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert scan and all("offer_name" not in s and "provider_name" not in s for s in scan)
 
 
+def test_daily_sums_sort_only_dealt_rows(spark, data_dir):
+    plan = _plan(daily_rollup(activity_rows(spark, data_dir)))
+    assert "SortAggregate" in plan and "SortAggregate" not in plan[plan.index("Exchange") :]
+
+
 def test_stored_facts_prune_days(spark, data_dir, scratch):
     from pyspark.sql import functions as F
     out = os.path.join(scratch, "facts")
