@@ -32,9 +32,6 @@ from promolens.sources.exports import (
 from promolens.streaming import state as st
 from promolens.streaming.day_store import add_rows, read_facts
 
-LEDGER_SCHEMA = "source_file string"
-
-
 # ---- batch merges -------------------------------------------------------
 
 def _add_to_catalog(table: VersionedTable, version: int, prev: int | None, rows: DataFrame) -> None:
@@ -47,8 +44,9 @@ def _add_to_catalog(table: VersionedTable, version: int, prev: int | None, rows:
 def _merge_files(table: VersionedTable, batch: DataFrame, add) -> int:
     """`add` the not-yet-merged files of `batch` to the latest version; returns the version to read."""
     prev = table.latest()
-    ledger = table.read(prev, "ledger") if prev is not None else table.spark.createDataFrame([], LEDGER_SCHEMA)
-    fresh = batch.join(ledger, "source_file", "left_anti")
+    ledger = table.read(prev, "ledger") if prev is not None else batch.select("source_file").where(F.lit(False))
+    # Broadcast: one name for each merged file.  Dealt out by file, a large file's rows would meet in one task.
+    fresh = batch.join(F.broadcast(ledger), "source_file", "left_anti")
     new_files = fresh.select("source_file").distinct()
     if prev is not None and new_files.isEmpty():
         return prev

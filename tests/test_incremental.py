@@ -114,3 +114,17 @@ def test_export_stream_equals_export_ingest(spark, scratch):
     lines.repartition(3, "file_name").write.parquet(os.path.join(source, "a"))
     maintain.stream_export_files(spark, os.path.join(source, "*"), table, max_files_per_trigger=1)
     assert _rows(maintain.read_maintained(spark, table, "facts")) == _rows(export_jobs.ingest_export_files(spark, data_dir))
+
+
+def test_merging_files_does_not_gather_the_rows_of_a_file(spark, scratch):
+    raw = spark.createDataFrame([(f"{i % 3}.csv", i, *[None] * 17) for i in range(30)], ACTIVITY_SCHEMA)
+    table, plans = maintain.VersionedTable(spark, scratch), []
+
+    def add(table, version, prev, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        table.write(version, "rows", rows)
+
+    for names in (["0.csv"], ["0.csv", "1.csv", "2.csv"]):
+        maintain._merge_files(table, raw.where(raw.source_file.isin(names)), add)
+    assert [table.read(v, "rows").count() for v in (0, 1)] == [10, 20]
+    assert not any("Exchange hashpartitioning" in plan for plan in plans)
