@@ -32,6 +32,7 @@ from promolens.sources.exports import (
 from promolens.streaming import state as st
 from promolens.streaming.day_store import add_rows, read_facts
 
+
 # ---- batch merges -------------------------------------------------------
 
 def _add_to_catalog(table: VersionedTable, version: int, prev: int | None, rows: DataFrame) -> None:

@@ -297,8 +297,10 @@ def test_remembered_pieces_give_the_same_ids():
 
 
 def test_files_are_read_by_several_tasks(spark):
-    many = spark.createDataFrame([(i, "http://x", f"page {i}") for i in range(60)], "page_id long, url string, html string").repartition(12)
-    made = archives.write_archives(archives.mark_revisits(many), new_output_folder(spark, "many-archives"))
+    many = spark.createDataFrame([(i, "http://x", f"page {i}") for i in range(60)], "page_id long, url string, html string")
+    # Spark may gather so few rows in one task, so they are dealt out last.
+    dealt = archives.mark_revisits(many).repartitionByRange(12, "key")
+    made = archives.write_archives(dealt, new_output_folder(spark, "many-archives"))
     assert made.count() == 12
     read = archives.read_archives(made)
     assert read.select(F.spark_partition_id()).distinct().count() > 3
