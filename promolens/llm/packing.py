@@ -97,7 +97,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, tiers
             # Pieces left open come first; they keep their documents' keys.
             keys, totals = [keys[p.doc] for p in open_pieces], [totals[p.doc] for p in open_pieces]
             pool = [Piece(i, p.start, p.ids) for i, p in enumerate(open_pieces)]
-            for name, ids in zip(part.column(0).to_pylist(), tokens.encode(t or "" for t in part.column(1).to_pylist())):
+            for name, ids in zip(part.column(0).to_pylist(), tokens.encode(part.column(1))):
                 pool.append(Piece(len(keys), 0, np.append(ids, np.uint32(end_id)).astype("<u4")))
                 keys.append(name)
                 totals.append(len(ids) + 1)

@@ -296,6 +296,17 @@ def test_remembered_pieces_give_the_same_ids():
     assert 0 < small.came_again.sum() and len(small.place) < 100
 
 
+def test_words_are_learned_once_whatever_follows_them():
+    """Marks and line breaks are pieces of their own, and ids still equal those of the whole text."""
+    # Made-up texts; the last ones hold marks and letters that must not be cut apart.
+    texts = ["so alpha, alpha. alpha!", "an alpha.\nalpha", "", "don't\n\nİ's a\u0301, x<|endoftext|>y 3,5"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        fresh = type(encoder(read_tokenizer(tokenizer_path(name))))(read_tokenizer(tokenizer_path(name)))
+        found = fresh.encode(pa.array([*texts, None]))
+        assert [ids.tolist() for ids in found] == [fresh.tokenizer.encode(t, add_special_tokens=False).ids for t in [*texts, ""]]
+        assert sorted(p for p in fresh.place if "alpha" in p) == [" alpha", "alpha"]
+
+
 def test_files_are_read_by_several_tasks(spark):
     many = spark.createDataFrame([(i, "http://x", f"page {i}") for i in range(60)], "page_id long, url string, html string")
     # Spark may gather so few rows in one task, so they are dealt out last.
