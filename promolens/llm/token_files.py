@@ -97,7 +97,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_
                 file = create(path)
                 file.write(MAGIC)
             rows = batch.slice(start, stop - start)
-            found = [np.append(ids, np.uint32(end_id)) for ids in tokens.encode(t or "" for t in rows.column(1).to_pylist())]
+            found = [np.append(ids, np.uint32(end_id)) for ids in tokens.encode(rows.column(1))]
             keys.append(rows.column(0))
             lengths += map(len, found)
             rest = np.concatenate([rest, *found]).astype(np.uint32)
