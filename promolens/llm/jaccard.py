@@ -133,9 +133,8 @@ def _identity(shingles: np.ndarray) -> int:
 def _summaries(texts: pa.Array, words: int) -> pa.Array:
     """Size and identity of every text's set."""
     sets = [(len(s), _identity(s)) for s in _shingle_sets(texts, words)]
-    return pa.StructArray.from_arrays(
-        [pa.array([n for n, _ in sets], pa.int64()), pa.array([i for _, i in sets], pa.int64())], ["n", "id"]
-    )
+    found = [pa.array([n for n, _ in sets], pa.int64()), pa.array([i for _, i in sets], pa.int64())]
+    return memory_returned(pa.StructArray.from_arrays(found, ["n", "id"]))
 
 
 # ---------------------------------------------------------------- families

@@ -107,6 +107,8 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, tiers
     if open_pieces:
         sequences, open_pieces = pack_pieces([Piece(p.doc, p.start, p.ids) for p in open_pieces], tiers, last=True)
         yield rows(sequences + [(tiers[-1], open_pieces)] * bool(open_pieces))
+    # The worker outlives this task; it keeps only what the next one is likely to need.
+    tokens.forget_rare()
     memory_returned(None)
 
 

@@ -118,19 +118,23 @@ class PieceEncoder:
         self.used = 0
         self.came_again = np.zeros(1 << 16, bool)
 
-    def _forget_rare(self) -> None:
+    def forget_rare(self) -> None:
         """Keep the pieces that came again after they were learned, or none if those alone fill half the memory."""
         kept = [piece for piece, at in self.place.items() if self.came_again[at]]
         old = [self.place[piece] for piece in kept]
         bodies = [self.ids[self.ends[at - 1] if at else 0 : self.ends[at]] for at in old]
+        sizes, ids = np.fromiter(map(len, bodies), np.int64, len(bodies)), np.concatenate([self.ids[:0], *bodies])
+        # Strings made anew lie together; the old ones would keep all memory around them in use.
+        packed = pa.array(kept, pa.large_string())
+        del kept, bodies
         self.forget()
-        if kept and len(kept) <= self.capacity // 2:
-            self._remember(kept, np.fromiter(map(len, bodies), np.int64, len(bodies)), np.concatenate(bodies))
+        if 0 < len(packed) <= self.capacity // 2:
+            self._remember(packed.to_numpy(zero_copy_only=False).tolist(), sizes, ids)
 
     def encode(self, texts: pa.Array | Iterable[str]) -> list[np.ndarray]:
         """The ids of every text, without added special tokens; a null of an Arrow array is an empty text."""
         if len(self.place) > self.capacity:
-            self._forget_rare()
+            self.forget_rare()
         data, offsets = text_buffer(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
         if not len(data):
             return [np.empty(0, np.uint32) for _ in offsets[1:]]

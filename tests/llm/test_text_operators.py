@@ -307,6 +307,17 @@ def test_words_are_learned_once_whatever_follows_them():
         assert sorted(p for p in fresh.place if "alpha" in p) == [" alpha", "alpha"]
 
 
+def test_packing_leaves_only_recurring_pieces_in_memory(monkeypatch):
+    """A worker process outlives its task, so what it learned for one document must not stay."""
+    definition = read_tokenizer(tokenizer_path("byte_bpe_50k.json"))
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [f"again and again only{i}"]}) for i in range(3)]
+    rows = [r for b in packing._pack(iter(batches), definition, 1, [256], 16384) for r in b.to_pylist()]
+    assert {r["doc_id"] for r in rows} == {0, 1, 2}
+    assert set(encoder(definition).place) >= {"again", " and", " again"}
+    assert not [p for p in encoder(definition).place if "only" in p]
+
+
 def test_files_are_read_by_several_tasks(spark):
     many = spark.createDataFrame([(i, "http://x", f"page {i}") for i in range(60)], "page_id long, url string, html string")
     # Spark may gather so few rows in one task, so they are dealt out last.
