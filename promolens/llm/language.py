@@ -172,4 +172,5 @@ def language_of(model: LanguageModel | None, text: Column) -> Column:
         found = pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
         return memory_returned(found)
 
-    return F.arrow_udf(predict, "struct<lang:string,score:double>")(text)
+    # Spark would otherwise predict a second time wherever rows are filtered by the language.
+    return F.arrow_udf(predict, "struct<lang:string,score:double>").asNondeterministic()(text)
