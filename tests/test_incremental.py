@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from promolens.plans import activity_jobs, export_jobs
 from promolens.sources.activity import ACTIVITY_SCHEMA, read_offer_activity
 from promolens.sources.exports import read_export_lines
-from promolens.streaming import maintain
+from promolens.streaming import day_store, maintain
 from tests.conftest import data_root
 
 
@@ -75,6 +75,22 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, scratch):
     assert facts(maintain.merge_activity_files(spark, batch("c.csv", ("1", "z", "never", "3")), table)) == expected
 
 
+def test_a_day_gets_parts_and_is_put_together_when_it_has_many(spark, scratch, monkeypatch):
+    monkeypatch.setattr(day_store, "MOST_PARTS", 2)
+    table, empty = maintain.VersionedTable(spark, scratch), dict.fromkeys(ACTIVITY_SCHEMA.names)
+    rows_written = []
+    for version, offers in enumerate(["abc", "a", "b", "c"]):
+        cells = [{**empty, "source_file": f"{version}.csv", "line_no": i, "offer_id": o, "activity_date": "2024-01-01", "views": "0.5"} for i, o in enumerate(offers)]
+        batch = spark.createDataFrame([tuple(c.values()) for c in cells], ACTIVITY_SCHEMA)
+        merged = maintain.merge_activity_files(spark, batch, scratch)
+        rows_written.append(spark.read.parquet(f"{scratch}/days/v={version}").count())
+    # The second batch adds its own row only; the third finds two parts and makes them one.
+    assert rows_written == [3, 1, 3, 1]
+    assert sorted(r.v for r in table.read(3, "places").collect()) == [2, 3]
+    # Rounded after adding up: two halves are 1.
+    assert sorted((r.offer_id, r.views) for r in merged.collect()) == [("a", 1), ("b", 1), ("c", 1)]
+
+
 def test_merging_catalog_batches_equals_catalog(spark, data_dir, scratch):
     raw = read_offer_activity(spark, data_dir)
     batches = _file_groups(raw)
